@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quizkit.functions import text as T
+from quizkit.functions.arrays import explode_rows
 from quizkit.operators.options import explode_options
 from quizkit.sources.bank import ITEM_OPTION_COLUMNS
 
@@ -113,8 +114,7 @@ def top_words(rows: DataFrame, stop_words: Sequence[str], k: int = 20) -> DataFr
     kept = T.drop_words(F.filter(tokens, lambda t: F.length(t) >= 3), stop_words)
     esc = "".join("\\" + ch for ch in EDGE_PUNCTUATION)
     edge = f"^[{esc}]+|[{esc}]+$"
-    words = rows.select(F.explode(F.transform(kept, lambda w: F.regexp_replace(w, edge, "")))
-                        .alias("word"))
+    words = explode_rows(rows, F.transform(kept, lambda w: F.regexp_replace(w, edge, "")), "word")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), "word").limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("n"), "word")).alias("rank"),
@@ -149,7 +149,7 @@ def tfidf_top_terms(items: DataFrame, stop_words: Sequence[str], k: int = 20,
     One document per item.  The per-letter mean divides by all the letter's
     items, including those whose article lacks the term.
     """
-    docs = items.select("item_id", "answer", F.explode(T.terms("article", stop_words)).alias("term"))
+    docs = explode_rows(items, T.terms("article", stop_words), "term", ["item_id", "answer"])
     tf = docs.groupBy("item_id", "answer", "term").agg(F.count(F.lit(1)).alias("tf"))
     n_docs = items.count()
     stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
@@ -176,8 +176,7 @@ def option_similarity(items: DataFrame, stop_words: Sequence[str]) -> DataFrame:
         *[F.struct(F.lit(letter).alias("doc"), F.col(c).alias("text"))
           for letter, c in zip(("A", "B", "C", "D"), ITEM_OPTION_COLUMNS)])
     per_doc = items.select("item_id", "answer", F.inline(docs))
-    toks = per_doc.select("item_id", "doc",
-                          F.explode(T.drop_words(T.term_tokens("text"), stop_words)).alias("term"))
+    toks = explode_rows(per_doc, T.drop_words(T.term_tokens("text"), stop_words), "term", ["item_id", "doc"])
     tf = toks.groupBy("item_id", "doc", "term").agg(F.count(F.lit(1)).alias("tf"))
     df_t = F.count(F.lit(1)).over(Window.partitionBy("item_id", "term"))
     w = tf.select("item_id", "doc", "term",

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quizkit.functions import text as T
+from quizkit.functions.arrays import explode_rows
 from quizkit.operators.options import explode_options
 from quizkit.sources.bank import ITEM_OPTION_COLUMNS
 
@@ -66,17 +67,17 @@ def _weighted_term_rows(rows: DataFrame, with_totals: bool) -> DataFrame:
     """
     first = rows.where(F.col("opt_label") == "A")
     parts = [
-        first.select(F.explode(F.array_distinct("p_terms")).alias("term"),
-                     F.lit(ROWS_PER_ITEM).alias("_rows"), F.lit(0).alias("_occ")),
-        rows.select(F.explode(F.array_except(F.array_distinct("o_terms"), F.col("p_terms")))
-                    .alias("term"), F.lit(1).alias("_rows"), F.lit(0).alias("_occ")),
+        explode_rows(first, F.array_distinct("p_terms"), "term").select(
+            "term", F.lit(ROWS_PER_ITEM).alias("_rows"), F.lit(0).alias("_occ")),
+        explode_rows(rows, F.array_except(F.array_distinct("o_terms"), F.col("p_terms")), "term").select(
+            "term", F.lit(1).alias("_rows"), F.lit(0).alias("_occ")),
     ]
     if with_totals:
         parts += [
-            first.select(F.explode("p_terms").alias("term"), F.lit(0).alias("_rows"),
-                         F.lit(ROWS_PER_ITEM).alias("_occ")),
-            rows.select(F.explode("o_terms").alias("term"), F.lit(0).alias("_rows"),
-                        F.lit(1).alias("_occ")),
+            explode_rows(first, "p_terms", "term").select(
+                "term", F.lit(0).alias("_rows"), F.lit(ROWS_PER_ITEM).alias("_occ")),
+            explode_rows(rows, "o_terms", "term").select(
+                "term", F.lit(0).alias("_rows"), F.lit(1).alias("_occ")),
         ]
     out = parts[0]
     for p in parts[1:]:
@@ -127,11 +128,10 @@ def _term_index_rows(rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """(item_id, src, index) for every vocabulary term of the shared part
     (``src`` null) and of each option's own part (``src`` = letter)."""
     v = F.broadcast(vocab.select("term", "index"))
-    shared = (rows.where(F.col("opt_label") == "A")
-              .select("item_id", F.lit(None).cast("string").alias("src"),
-                      F.explode(F.array_distinct("p_terms")).alias("term")))
-    own = rows.select("item_id", F.col("opt_label").alias("src"),
-                      F.explode(F.array_distinct("o_terms")).alias("term"))
+    shared = explode_rows(rows.where(F.col("opt_label") == "A"), F.array_distinct("p_terms"), "term",
+                          ["item_id", F.lit(None).cast("string").alias("src")])
+    own = explode_rows(rows, F.array_distinct("o_terms"), "term",
+                       ["item_id", F.col("opt_label").alias("src")])
     return shared.unionByName(own).join(v, "term").select("item_id", "src", "index")
 
 
@@ -155,11 +155,11 @@ def binary_vectors(rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """One row per option row and vocabulary term present, value 1.0."""
     v = F.broadcast(vocab.select("term", F.col("index").alias("term_index")))
     letters = F.array(*[F.lit(x) for x in ("A", "B", "C", "D")])
-    shared = (rows.where(F.col("opt_label") == "A")
-              .select("item_id", F.explode(F.array_distinct("p_terms")).alias("term"))
+    shared = (explode_rows(rows.where(F.col("opt_label") == "A"), F.array_distinct("p_terms"), "term",
+                           ["item_id"])
               .join(v, "term")
               .select("item_id", F.explode(letters).alias("opt_label"), "term_index"))
-    own = (rows.select("item_id", "opt_label", F.explode(F.array_distinct("o_terms")).alias("term"))
+    own = (explode_rows(rows, F.array_distinct("o_terms"), "term", ["item_id", "opt_label"])
            .join(v, "term").select("item_id", "opt_label", "term_index"))
     return (shared.unionByName(own).distinct()
             .select("item_id", "opt_label", "term_index", F.lit(1.0).alias("value")))
@@ -169,12 +169,11 @@ def tfidf_vectors(rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """Sublinear tf times idf per option row and term, L2-normalised per row."""
     v = F.broadcast(vocab.select("term", "idf"))
     letters = F.array(*[F.lit(x) for x in ("A", "B", "C", "D")])
-    shared = (rows.where(F.col("opt_label") == "A")
-              .select("item_id", F.explode("p_terms").alias("term"))
+    shared = (explode_rows(rows.where(F.col("opt_label") == "A"), "p_terms", "term", ["item_id"])
               .join(v.select("term"), "term")
               .groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("tf"))
               .select("item_id", F.explode(letters).alias("opt_label"), "term", "tf"))
-    own = (rows.select("item_id", "opt_label", F.explode("o_terms").alias("term"))
+    own = (explode_rows(rows, "o_terms", "term", ["item_id", "opt_label"])
            .join(v.select("term"), "term")
            .groupBy("item_id", "opt_label", "term").agg(F.count(F.lit(1)).alias("tf")))
     tf = (shared.unionByName(own).groupBy("item_id", "opt_label", "term")

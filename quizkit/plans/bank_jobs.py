@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quizkit.functions import text as T
+from quizkit.functions.arrays import posexplode_rows
 from quizkit.operators import options as O
 from quizkit.operators import sampling as S
 from quizkit.operators import vocabulary as V
@@ -149,5 +150,4 @@ def predict_option(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered sentences of every bank passage."""
-    return bank(spark, data_dir).select(
-        "item_id", F.posexplode(T.sentences("article")).alias("pos", "sentence"))
+    return posexplode_rows(bank(spark, data_dir), T.sentences("article"), "pos", "sentence", ["item_id"])
