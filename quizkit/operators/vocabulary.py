@@ -22,37 +22,63 @@ from pyspark.sql import functions as F
 
 from quizkit.functions import text as T
 from quizkit.functions.arrays import explode_rows
-from quizkit.operators.options import explode_options
+from quizkit.operators.options import explode_options, question_type_expr
 from quizkit.sources.bank import ITEM_OPTION_COLUMNS
 
 ROWS_PER_ITEM = 4
 DEFAULT_MAX_FEATURES = 10_000
 
 
-def option_terms(items: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def option_terms(items: DataFrame, stop_words: Sequence[str], with_lexical: bool = False) -> DataFrame:
     """Option rows with their shared (``p_terms``) and own (``o_terms``) terms.
 
-    Columns: item_id, split, opt_label, label, combined, p_terms, o_terms.
-    The concatenation ``p_terms ++ o_terms`` is exactly the multiset of terms
-    of ``combined``.
+    Columns: item_id, split, opt_label, label, combined, p_terms, o_terms;
+    with ``with_lexical`` also qtype and the six lexical features, computed
+    in the same pass.  The concatenation ``p_terms ++ o_terms`` is exactly
+    the multiset of terms of ``combined``.
     """
     a, q = T.clean("article"), T.clean("question")
     prefix_text = F.concat(F.lit("article "), a, F.lit(" question "), q, F.lit(" option"))
+    item_extra: list = []
+    if with_lexical:
+        item_extra = [T.clean_tokens("article").alias("_a"), T.clean_tokens("question").alias("_q"),
+                      question_type_expr(F.col("question")).alias("qtype")]
     base = items.select(
         "item_id", "split", "answer", *ITEM_OPTION_COLUMNS,
-        prefix_text.alias("_prefix"))
+        prefix_text.alias("_prefix"), *item_extra)
     base = base.withColumn("_ptok", T.drop_words(T.term_tokens("_prefix"), stop_words))
     base = base.withColumn("p_terms", T.uni_bi_terms(F.col("_ptok")))
     base = base.withColumn("_plast", F.slice("_ptok", -1, 1))
-    rows = explode_options(base, ["item_id", "split", "answer", "_prefix", "p_terms", "_plast"])
+    keep = ["item_id", "split", "answer", "_prefix", "p_terms", "_plast"]
+    if with_lexical:
+        base = base.select(
+            *keep, *ITEM_OPTION_COLUMNS, "qtype", F.array_distinct("_a").alias("_as"), F.array_distinct("_q").alias("_qs"),
+            F.size("_a").alias("_an"), F.size("_q").alias("_qn"))
+        base = base.withColumn("overlap_aq", T.overlap(F.col("_as"), F.col("_qs")).cast("double"))
+        keep += ["qtype", "_as", "_qs", "_an", "_qn", "overlap_aq"]
+    rows = explode_options(base, keep)
     o = T.clean("raw_option")
     otok = T.drop_words(T.term_tokens(o), stop_words)
+    lexical: list = []
+    if with_lexical:
+        rows = rows.withColumn("_otok", T.clean_tokens("raw_option"))
+        rows = rows.withColumn("_os", F.array_distinct("_otok"))
+        lexical = [
+            "qtype",
+            T.overlap(F.col("_as"), F.col("_os")).cast("double").alias("overlap_ao"),
+            T.overlap(F.col("_qs"), F.col("_os")).cast("double").alias("overlap_qo"),
+            "overlap_aq",
+            (F.col("_an") / 100.0).alias("article_len"),
+            (F.col("_qn") / 10.0).alias("question_len"),
+            (F.size("_otok") / 10.0).alias("option_len"),
+        ]
     rows = rows.select(
         "item_id", "split", "opt_label",
         (F.col("opt_label") == F.col("answer")).cast("int").alias("label"),
         F.concat(F.col("_prefix"), F.lit(" "), o).alias("combined"),
         "p_terms",
         F.concat(otok, T.bigrams(F.concat(F.col("_plast"), otok))).alias("o_terms"),
+        *lexical,
     )
     return rows
 
