@@ -16,7 +16,7 @@ import pytest
 from quizkit.session import build_session
 
 TABLES = ("question_bank", "quiz_attempts", "passage_feed", "model_scores",
-          "generated_texts", "word_lists")
+          "generated_texts", "word_lists", "embeddings")
 
 
 def data_root() -> str:
