@@ -14,6 +14,7 @@ weights are ``n / (2 · class count)``, so ``Σ wᵢ = n``.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LinearSVC,
@@ -49,10 +50,24 @@ def with_balanced_weights(df: DataFrame, label: str = "label") -> tuple[DataFram
     return df.withColumn(WEIGHT, w), float(n)
 
 
-def persisted(df: DataFrame) -> tuple[DataFrame, bool]:
-    """The frame cached for an iterative fit, and whether this call cached it."""
+# Iterative fits run one Spark job per iteration; partitions much smaller
+# than this make per-task overhead dominate the wide (vocabulary-sized)
+# gradient aggregation, so the cached input is sized by row count.
+ROWS_PER_FIT_PARTITION = 100_000
+
+
+def persisted(df: DataFrame, rows: float | None = None) -> tuple[DataFrame, bool]:
+    """The frame cached for an iterative fit, and whether this call cached it.
+
+    With ``rows`` known, the frame is coalesced to one partition per
+    ``ROWS_PER_FIT_PARTITION`` rows (never more than it already has).
+    """
     if df.storageLevel.useMemory or df.storageLevel.useDisk:
         return df, False
+    if rows is not None:
+        want = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
+        if want < df.rdd.getNumPartitions():
+            df = df.coalesce(want)
     return df.persist(StorageLevel.MEMORY_AND_DISK), True
 
 
@@ -76,7 +91,7 @@ def fit_logistic(train: DataFrame, c: float = 1.0, balanced: bool = True,
     lr = LogisticRegression(featuresCol=features, labelCol="label", weightCol=WEIGHT,
                             regParam=1.0 / (c * total), elasticNetParam=0.0,
                             standardization=False, maxIter=max_iter, tol=tol)
-    staged, mine = persisted(staged.select(features, "label", WEIGHT))
+    staged, mine = persisted(staged.select(features, "label", WEIGHT), total if balanced else None)
     try:
         return lr.fit(staged)
     finally:
@@ -140,7 +155,7 @@ def fit_calibrated_svm(train: DataFrame, c: float = 1.0, folds: int = 3, seed: i
         fit_part = staged.where(F.col("_fold") != k)
         held = staged.where(F.col("_fold") == k)
         weighted, total = with_balanced_weights(fit_part)
-        weighted, mine = persisted(weighted.select(features, "label", WEIGHT))
+        weighted, mine = persisted(weighted.select(features, "label", WEIGHT), total)
         try:
             svm = LinearSVC(featuresCol=features, labelCol="label", weightCol=WEIGHT,
                             regParam=1.0 / (c * total), standardization=False,
