@@ -178,16 +178,22 @@ def term_indices(rows: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def binary_vectors(rows: DataFrame, vocab: DataFrame) -> DataFrame:
-    """One row per option row and vocabulary term present, value 1.0."""
+    """One row per option row and vocabulary term present, value 1.0.
+
+    Shared terms are read once per item and fanned out to its four letters;
+    an option contributes only its own terms that the shared part lacks, so
+    the two parts are disjoint and need no distinct (no shuffle of term rows).
+    """
     v = F.broadcast(vocab.select("term", F.col("index").alias("term_index")))
     letters = F.array(*[F.lit(x) for x in ("A", "B", "C", "D")])
     shared = (explode_rows(rows.where(F.col("opt_label") == "A"), F.array_distinct("p_terms"), "term",
                            ["item_id"])
               .join(v, "term")
               .select("item_id", F.explode(letters).alias("opt_label"), "term_index"))
-    own = (explode_rows(rows, F.array_distinct("o_terms"), "term", ["item_id", "opt_label"])
+    own_terms = F.array_except(F.array_distinct("o_terms"), F.col("p_terms"))
+    own = (explode_rows(rows, own_terms, "term", ["item_id", "opt_label"])
            .join(v, "term").select("item_id", "opt_label", "term_index"))
-    return (shared.unionByName(own).distinct()
+    return (shared.unionByName(own)
             .select("item_id", "opt_label", "term_index", F.lit(1.0).alias("value")))
 
 

@@ -23,8 +23,6 @@ from quizkit.plans.feature_jobs import prepare_features
 from quizkit.session import run_folder
 
 KEYS = ["item_id", "opt_label"]
-SLOW_MODELS = ("stacking", "boosted_trees")
-ALL_MODELS = ("logistic", "calibrated_svm", "hard_vote", "soft_vote", "stacking", "boosted_trees")
 
 
 def _split(feats: DataFrame, name: str) -> DataFrame:
