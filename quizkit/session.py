@@ -42,20 +42,18 @@ def shared_dir(spark: SparkSession) -> str:
     without that setting gets a fresh folder of its own, since a local
     folder is not shared by the executors of a real cluster.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return spark.sparkContext.getCheckpointDir() or current
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder all executors share"
-        )
-    folder = tempfile.mkdtemp(prefix="quizkit-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    context = spark.sparkContext
+    if context.getCheckpointDir():
+        return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder all executors share"
+            )
+        folder = tempfile.mkdtemp(prefix="quizkit-")
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
