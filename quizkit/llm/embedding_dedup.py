@@ -106,7 +106,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, recall: floa
     bits = max(4, math.ceil(math.log2(max(1, distinct.count()) / BUCKET_ROWS + 1)))
     tables = hash_tables(cosine, bits, recall)
     marked = cut(signatures(distinct, bits, tables), "vector_buckets")
-    filed = marked.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    filed = marked.select("*", F.size("v").alias("width"), F.posexplode("buckets").alias("table", "bucket"))
     size = (filed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     # Each row goes to the tasks of its own block paired with every block of its bucket.
@@ -117,8 +117,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, recall: floa
                            # Small buckets share tasks: about a block of rows in each.
                            "task": F.when(F.col("blocks") == 1, F.col("bucket") % max(1, (1 << bits) * BUCKET_ROWS // BLOCK_ROWS))
                                     .otherwise(-1 - F.col("bucket"))}))
-    found = cut(dealt.select("id", "v", "n", "buckets", "table", "block", "one_block", "task", "low", "high")
-                .groupBy("table", "task", "low", "high")
+    found = cut(dealt.select("id", "v", "n", "buckets", "table", "block", "one_block", "task", "low", "high", "width")
+                .groupBy("width", "table", "task", "low", "high")
                 .applyInArrow(lambda t: compare(t, cosine), "a long, b long, links long"), "vector_links")
     linked = connected_components(found.select("a", "b"))
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))
