@@ -25,6 +25,9 @@ LENGTH = 200
 SEED_BYTES = 64
 # Surroundings that one task sorts at a time, about.
 SORTED_ROWS = 20_000
+# Surroundings that are so common that their anchors are told apart from the
+# rest before the shuffle: at most this many, seen twice in one of so many anchors.
+COMMON_ANCHORS, COMMON_SHARE = 1000, 256
 
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = np.uint64((1 << 28) - 1)
@@ -203,13 +206,25 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
     same_hash = Window.partitionBy("near")
     in_order = same_hash.orderBy("around", "doc_id", "place")
     alike = lambda other: F.coalesce(other == F.col("around"), F.lit(False))
-    marked = (find_anchors(texts, length, seed)
+    found = cut(find_anchors(texts, length, seed), "anchors")
+    # What a share of the anchors shows twice does recur, so these need no neighbours;
+    # only one of each kind goes on to be compared with other surroundings.
+    common = cut(found.where(F.pmod(F.xxhash64("doc_id", "place"), F.lit(COMMON_SHARE)) == 0)
+                 .groupBy("near", "around").count().where("count > 1")
+                 .orderBy(F.desc("count"), "near", "around").limit(COMMON_ANCHORS).select("near", "around"), "common_anchors")
+    hot = found.join(F.broadcast(common), ["near", "around"])
+    one_each = hot.groupBy("near", "around").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    rest = (found.join(F.broadcast(common), ["near", "around"], "left_anti")
+            .unionByName(one_each.select("first.doc_id", "first.place", "near", "around")))
+    marked = (rest
               .withColumns({"follows": alike(F.lag("around").over(in_order)),
                             "leads": alike(F.lead("around").over(in_order)),
                             "mixed": F.min("around").over(same_hash) != F.max("around").over(same_hash)})
               .where("follows or leads or mixed"))
     marked = cut(marked.select("doc_id", "place", "near", (F.col("follows") | F.col("leads")).alias("whole"),
-                               (F.col("mixed") & ~F.col("follows")).alias("sorted")), "repeated_anchors")
+                               (F.col("mixed") & ~F.col("follows")).alias("sorted"))
+                 .unionByName(hot.select("doc_id", "place", "near", F.lit(True).alias("whole"), F.lit(False).alias("sorted"))),
+                 "repeated_anchors")
     around = surroundings(texts, marked.where("sorted"), length, seed)
 
     def sort_suffixes(rows: pa.Table) -> pa.Table:

@@ -143,6 +143,13 @@ def test_repeats_of_many_variants_of_one_passage(make_docs):
     assert repeats_found(make_docs(texts)) == without_repeats(list(enumerate(texts)), 200)
 
 
+def test_a_very_common_line_in_many_contexts(make_docs):
+    """One line fills thousands of places, alone and between other words."""
+    line = "This made-up line of more than sixty-four bytes stands in nearly every text here.\n"
+    texts = [line * 60 for _ in range(150)] + [line * (i % 4) + f"only here {i} " * 9 + line * 3 for i in range(60)]
+    assert repeats_found(make_docs(texts)) == without_repeats(list(enumerate(texts)), 200)
+
+
 def test_extents_need_both_sides_together():
     left, right = repeated_extents([b"x" * 10, b"y" * 10], [b"s" * 195, b"s" * 195], 200, 64)
     assert not right.any() and not left.any()
