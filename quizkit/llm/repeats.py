@@ -209,13 +209,12 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, seed: int = SEED_BYTE
     found = cut(find_anchors(texts, length, seed), "anchors")
     # What a share of the anchors shows twice does recur, so these need no neighbours;
     # only one of each kind goes on to be compared with other surroundings.
-    common = cut(found.where(F.pmod(F.xxhash64("doc_id", "place"), F.lit(COMMON_SHARE)) == 0)
-                 .groupBy("near", "around").count().where("count > 1")
-                 .orderBy(F.desc("count"), "near", "around").limit(COMMON_ANCHORS).select("near", "around"), "common_anchors")
-    hot = found.join(F.broadcast(common), ["near", "around"])
+    often = (found.where(F.pmod(F.xxhash64("doc_id", "place"), F.lit(COMMON_SHARE)) == 0)
+             .groupBy("around").count().where("count > 1").orderBy(F.desc("count"), "around").limit(COMMON_ANCHORS))
+    is_common = F.col("around").isin([r["around"] for r in often.collect()])
+    hot = found.where(is_common)
     one_each = hot.groupBy("near", "around").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    rest = (found.join(F.broadcast(common), ["near", "around"], "left_anti")
-            .unionByName(one_each.select("first.doc_id", "first.place", "near", "around")))
+    rest = found.where(~is_common).unionByName(one_each.select("first.doc_id", "first.place", "near", "around"))
     marked = (rest
               .withColumns({"follows": alike(F.lag("around").over(in_order)),
                             "leads": alike(F.lead("around").over(in_order)),
