@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LinearSVC,
@@ -26,12 +28,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quizkit.operators.sampling import seeded_hash
+from quizkit.operators.sampling import seeded_hash, stratified_sample
+from quizkit.sources.tables import spread
 
 KEYS = ("item_id", "opt_label")
 WEIGHT = "_w"
 
 
+# Stacking refits its bases for every fold and trees keep each row densely, so
+# both learn from at most this many option rows, with the labels' shares kept.
+MAX_SLOW_ROWS = 30_000
+
+
+def together(fits: list[Callable]) -> list:
+    """Run independent fits at the same time.  Each is a chain of small Spark
+    jobs that leaves most of a cluster idle on its own."""
+    with ThreadPoolExecutor(len(fits)) as pool:
+        return [f.result() for f in [pool.submit(fit) for fit in fits]]
+
+
+def bounded_sample(train: DataFrame, max_rows: int, seed: int, features: str = "features") -> DataFrame:
+    """Keys, label and features of at most ``max_rows`` rows."""
+    return stratified_sample(train.select(*KEYS, "label", features), "label", list(KEYS), max_rows, seed)
+
+
 def class_counts(df: DataFrame, label: str = "label") -> dict[int, int]:
     """Rows per label value (two numbers)."""
     return {int(r[0]): int(r[1]) for r in df.groupBy(label).count().collect()}
@@ -150,8 +170,8 @@ def fit_calibrated_svm(train: DataFrame, c: float = 1.0, folds: int = 3, seed: i
                        max_iter: int = 100, features: str = "features") -> CalibratedSVM:
     """Balanced linear SVM with k-fold sigmoid (Platt) calibration."""
     staged = train.withColumn("_fold", fold_column(seed, folds))
-    svms, sigmoids = [], []
-    for k in range(folds):
+
+    def fit_fold(k: int) -> tuple[LinearSVCModel, tuple[float, float]]:
         fit_part = staged.where(F.col("_fold") != k)
         held = staged.where(F.col("_fold") == k)
         weighted, total = with_balanced_weights(fit_part)
@@ -170,9 +190,10 @@ def fit_calibrated_svm(train: DataFrame, c: float = 1.0, folds: int = 3, seed: i
         margins = VectorAssembler(inputCols=["_margin"], outputCol="_mvec").transform(margins)
         platt = LogisticRegression(featuresCol="_mvec", labelCol="label", regParam=0.0,
                                    standardization=False, maxIter=100).fit(margins)
-        svms.append(svm)
-        sigmoids.append((float(platt.coefficients[0]), float(platt.intercept)))
-    return CalibratedSVM(svms, sigmoids)
+        return svm, (float(platt.coefficients[0]), float(platt.intercept))
+
+    fitted = together([lambda k=k: fit_fold(k) for k in range(folds)])
+    return CalibratedSVM([svm for svm, _ in fitted], [sigmoid for _, sigmoid in fitted])
 
 
 @dataclass
@@ -208,32 +229,40 @@ class Stacking:
 
 
 def fit_stacking(train: DataFrame, c: float = 0.7, folds: int = 3, seed: int = 42,
-                 features: str = "features") -> Stacking:
-    """Out-of-fold base scores, a meta-model on them, then bases on all rows."""
+                 features: str = "features", max_rows: int = MAX_SLOW_ROWS) -> Stacking:
+    """Out-of-fold base scores, a meta-model on them, then bases on all rows
+    of a sample of at most ``max_rows``."""
+    train = bounded_sample(train, max_rows, seed, features).persist(StorageLevel.MEMORY_AND_DISK)
     staged = train.withColumn("_sfold", fold_column(seed + 1, folds))
-    oof_parts = []
-    for k in range(folds):
+
+    def bases(rows: DataFrame) -> list:
+        return together([lambda: fit_logistic(rows, c=c, features=features),
+                         lambda: fit_calibrated_svm(rows, c=c, folds=folds, seed=seed, features=features)])
+
+    def score_fold(k: int) -> DataFrame:
         fit_part = staged.where(F.col("_sfold") != k).drop("_sfold")
         held = staged.where(F.col("_sfold") == k).drop("_sfold")
-        lr = fit_logistic(fit_part, c=c, features=features)
-        svm = fit_calibrated_svm(fit_part, c=c, folds=folds, seed=seed, features=features)
+        lr, svm = bases(fit_part)
         part = svm.score(score_logistic(lr, held, "_p_lr"), "_p_svm")
-        oof_parts.append(part.select("label", "_p_lr", "_p_svm"))
+        return part.select("label", "_p_lr", "_p_svm")
+
+    (logistic, svm), *oof_parts = together([lambda: bases(train), *[lambda k=k: score_fold(k) for k in range(folds)]])
     oof = oof_parts[0]
     for p in oof_parts[1:]:
         oof = oof.unionByName(p)
     oof = VectorAssembler(inputCols=["_p_lr", "_p_svm"], outputCol="_meta_x").transform(oof)
     meta = fit_logistic(oof, c=1.0, features="_meta_x")
-    return Stacking(fit_logistic(train, c=c, features=features),
-                    fit_calibrated_svm(train, c=c, folds=folds, seed=seed, features=features),
-                    meta)
+    train.unpersist()
+    return Stacking(logistic, svm, meta)
 
 
 def fit_boosted_trees(train: DataFrame, seed: int = 42, trees: int = 120, depth: int = 4,
                       rate: float = 0.08, row_share: float = 0.9, feature_share: float = 0.8,
-                      positive_weight: float = 3.0, features: str = "features") -> GBTClassificationModel:
-    """Gradient-boosted trees with positive rows up-weighted."""
-    staged = train.withColumn(WEIGHT, F.when(F.col("label") == 1, F.lit(positive_weight))
+                      positive_weight: float = 3.0, features: str = "features",
+                      max_rows: int = MAX_SLOW_ROWS) -> GBTClassificationModel:
+    """Gradient-boosted trees on at most ``max_rows`` rows, positive ones up-weighted."""
+    staged = spread(bounded_sample(train, max_rows, seed, features), "item_id")
+    staged = staged.withColumn(WEIGHT, F.when(F.col("label") == 1, F.lit(positive_weight))
                               .otherwise(F.lit(1.0)))
     gbt = GBTClassifier(featuresCol=features, labelCol="label", weightCol=WEIGHT,
                         maxIter=trees, maxDepth=depth, stepSize=rate,

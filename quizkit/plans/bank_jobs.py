@@ -17,7 +17,7 @@ from quizkit.operators import sampling as S
 from quizkit.operators import vocabulary as V
 from quizkit.session import run_folder
 from quizkit.sources import bank as B
-from quizkit.sources.tables import BANK, read_table, read_word_lists
+from quizkit.sources.tables import BANK, read_table, read_word_lists, spread
 
 
 def bank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def bank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted items (lazy; nothing is written)."""
-    return B.accepted_items(bank(spark, data_dir))
+    return spread(B.accepted_items(bank(spark, data_dir)), "item_id")
 
 
 def read_items(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
@@ -90,30 +90,46 @@ def stratified_sample(spark: SparkSession, data_dir: str, max_rows: int = 30000,
 
 def verify_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per split and missing standard columns after renaming."""
-    raw = B.read_items(bank(spark, data_dir))
-    renamed = B.normalize_schema(raw.drop("split")).columns
-    return B.verify_splits(raw, renamed)
+    raw = bank(spark, data_dir)
+    found = B.resolve_aliases([c for c in raw.columns if c != "item_id"])
+    # A table without an id column gets its ids from item_id.
+    present = ["id", *[standard for standard, column in found.items() if column]]
+    return B.verify_splits(raw.select(T.split_from_path("source_file").alias("split")), present)
 
 
 def write_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write items by split and option rows as gzip CSV; return items read back.
 
-    A rerun over the same folder replaces what is there.
+    The option rows are read back too, and the job fails if they changed.  A
+    rerun over the same folder replaces what is there.
     """
     out = out_dir or run_folder(spark, "write_tables")
     clean = items(spark, data_dir)
     clean.write.mode("overwrite").partitionBy("split").parquet(f"{out}/items")
     words = read_word_lists(spark, data_dir)
     rows = V.option_terms(clean, words.stop).select("item_id", "opt_label", "label", "combined")
-    (rows.write.mode("overwrite").option("compression", "gzip").option("header", True)
-     .option("escape", '"').option("multiLine", True).csv(f"{out}/option_rows"))
+    (rows.write.mode("overwrite").options(**CSV_OPTIONS, compression="gzip")
+     .csv(f"{out}/option_rows"))
+    if digest(rows) != digest(read_option_rows_csv(spark, f"{out}/option_rows")):
+        raise ValueError("option rows changed on their way through CSV")
     return (spark.read.parquet(f"{out}/items")
             .select("item_id", "split", "article", "question", *B.ITEM_OPTION_COLUMNS, "answer"))
 
 
+# White space at either end of a text belongs to it.
+CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "emptyValue": "",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def digest(rows: DataFrame) -> tuple:
+    """Row count and an order-free checksum of all values."""
+    return tuple(rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns)),
+                          F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
+
+
 def read_option_rows_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read option rows written by ``write_tables`` back with their types."""
-    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    return (spark.read.options(**CSV_OPTIONS)
             .schema("item_id bigint, opt_label string, label int, combined string").csv(path))
 
 

@@ -74,13 +74,12 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _fit_models(spark: SparkSession, train: DataFrame, out: str, skip_slow: bool, seed: int) -> dict:
-    models: dict = {
-        "logistic": L.fit_logistic(train, c=1.0),
-        "calibrated_svm": L.fit_calibrated_svm(train, c=1.0, seed=seed),
-    }
+    fits = {"logistic": lambda: L.fit_logistic(train, c=1.0),
+            "calibrated_svm": lambda: L.fit_calibrated_svm(train, c=1.0, seed=seed)}
     if not skip_slow:
-        models["stacking"] = L.fit_stacking(train, seed=seed)
-        models["boosted_trees"] = L.fit_boosted_trees(train, seed=seed)
+        fits |= {"stacking": lambda: L.fit_stacking(train, seed=seed),
+                 "boosted_trees": lambda: L.fit_boosted_trees(train, seed=seed)}
+    models = dict(zip(fits, L.together(list(fits.values()))))
     for name, model in models.items():
         path = f"{out}/models/{name}"
         if isinstance(model, (CalibratedSVM, Stacking)):

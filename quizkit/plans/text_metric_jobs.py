@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quizkit.operators import text_metrics as TM
 from quizkit.session import run_folder
-from quizkit.sources.tables import TEXTS, read_table
+from quizkit.sources.tables import TEXTS, read_table, spread
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, TEXTS)
+    return spread(read_table(spark, data_dir, TEXTS), "pair_id")
 
 
 def bleu_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,23 +23,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry long texts: their per-row work is CPU-bound, so
-# they are spread by key over at least the session's parallelism even when
-# the files are few (a small, well-compressed file is a single scan task).
-TEXT_TABLE_KEYS = {BANK: "item_id", FEED: "submission_id", TEXTS: "pair_id"}
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` over at least ``defaultParallelism``
-    partitions; a table already split finer keeps its partition count."""
-    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(n, key)
-
+    """``df`` over at least the session's parallelism, for CPU-heavy text work.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, name))
-    key = TEXT_TABLE_KEYS.get(name)
-    return spread(df, key) if key else df
+    A table in as many files or row groups stays as it is read, without a
+    shuffle.  A single small file, which is one scan task, is dealt by ``key``.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= n else df.repartition(n, key)
 
 
 @dataclass(frozen=True)

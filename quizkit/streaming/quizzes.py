@@ -1,16 +1,14 @@
 """Streaming quiz generation: one quiz per submitted passage, exactly once.
 
-Each micro-batch drops repeats within itself and submissions that earlier
-batches already turned into quizzes or rejects, builds quizzes for the rest
-and writes them into a batch-numbered folder.  A replayed batch rewrites its
-own folder, so a restart neither loses nor repeats a quiz.
+The stream's state keeps every submission id seen, so a repeat never gets a
+second quiz, whenever it arrives.  Each micro-batch writes its quizzes into a
+batch-numbered folder.  A replayed batch rewrites its own folder, so a restart
+neither loses nor repeats a quiz.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quizkit.functions import text as T
@@ -18,32 +16,12 @@ from quizkit.operators import generation as G
 from quizkit.sources.tables import WordLists
 
 
-def _seen(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Submission ids written by other batches, or None before the first."""
-    local = folder.removeprefix("file:")
-    if "://" not in folder and not os.path.isdir(local):
-        return None
-    try:
-        done = spark.read.parquet(folder)
-    except Exception as err:  # an empty or absent folder has no schema yet
-        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    return done.where(F.col("batch_id") != batch_id).select("submission_id")
-
-
 def start_quiz_stream(stream: DataFrame, words: WordLists, out_dir: str, checkpoint: str,
                       seed: int = 42):
     """Run the quiz stream until the available input is consumed."""
-    spark = stream.sparkSession
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["submission_id"]).select(
+        rows = batch.select(
             "submission_id", "article", "question", F.col("answer_text").alias("answer"))
-        for folder in (f"{out_dir}/quizzes", f"{out_dir}/rejects"):
-            seen = _seen(spark, folder, batch_id)
-            if seen is not None:
-                rows = rows.join(seen, "submission_id", "left_anti")
         blank = T.is_blank("article")
         (rows.where(blank).withColumn("reason", F.lit("blank_article")).write.mode("overwrite")
          .parquet(f"{out_dir}/rejects/batch_id={batch_id}"))
@@ -51,5 +29,5 @@ def start_quiz_stream(stream: DataFrame, words: WordLists, out_dir: str, checkpo
         quizzes = G.build_quizzes(good, words, seed).withColumnRenamed("item_id", "submission_id")
         quizzes.write.mode("overwrite").parquet(f"{out_dir}/quizzes/batch_id={batch_id}")
 
-    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (stream.dropDuplicates(["submission_id"]).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
