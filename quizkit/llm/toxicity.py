@@ -39,7 +39,9 @@ def word_terms(word: str) -> list[int]:
 
 
 def words_of(text: str) -> set[str]:
-    return set(WORD.findall(text.lower()))
+    """Runs of letters; only what isn't a plain word between spaces is searched for them."""
+    return {word for part in set(text.lower().split())
+            for word in ((part,) if part.isalpha() else WORD.findall(part))}
 
 
 class TermIndex(dict):
@@ -95,23 +97,21 @@ def fit_machine(doc: np.ndarray, term: np.ndarray, labels: np.ndarray, seed: int
         return FactorizationMachine(terms, bias, np.zeros(0), np.zeros((0, FACTORS)))
     at = np.searchsorted(terms, term)
     known = terms[np.minimum(at, k - 1)] == term
-    doc, at = doc[known], at[known]
-    # Documents with the same known terms and label differ in nothing; the rest is small.
     n = len(labels)
-    by_doc = np.lexsort((at, doc))
-    doc, at = doc[by_doc], at[by_doc]
-    by_term = np.argsort(at, kind="stable")
-    sums = lambda key, values, size: np.stack([np.bincount(key, c, size) for c in values.T], axis=1)
+    # At most MAX_SAMPLE x MAX_TERMS cells, so the driver holds 164 MB of them.
+    present = np.zeros((n, k), np.float32)
+    present[doc[known], at[known]] = 1
     rng = np.random.default_rng(seed)
     theta = np.concatenate((np.zeros((k, 1)), rng.normal(0, 0.01, (k, FACTORS))), axis=1)
     m, s, mb, sb = np.zeros_like(theta), np.zeros_like(theta), 0.0, 0.0
     for t in range(1, STEPS + 1):
-        v = theta[at]
-        total = sums(doc, v, n)
-        margin = bias + total[:, 0] + 0.5 * ((total[:, 1:] ** 2).sum(axis=1) - np.bincount(doc, (v[:, 1:] ** 2).sum(axis=1), n))
+        v = theta[:, 1:]
+        sums = present @ np.column_stack((theta, (v ** 2).sum(axis=1))).astype(np.float32)
+        linear, total, squares = sums[:, 0], sums[:, 1:-1], sums[:, -1]
+        margin = bias + linear + 0.5 * ((total ** 2).sum(axis=1) - squares)
         miss = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
-        push = np.concatenate((np.ones((len(doc), 1)), total[doc, 1:] - v[:, 1:]), axis=1) * miss[doc, None]
-        slope = sums(at[by_term], push[by_term], k) / n + 1e-5 * theta
+        push = present.T @ np.column_stack((miss, total * miss[:, None])).astype(np.float32)
+        slope = np.column_stack((push[:, 0], push[:, 1:] - v * push[:, :1])) / n + 1e-5 * theta
         slope_b = miss.mean()
         m, s = 0.9 * m + 0.1 * slope, 0.99 * s + 0.01 * slope ** 2
         mb, sb = 0.9 * mb + 0.1 * slope_b, 0.99 * sb + 0.01 * slope_b ** 2
