@@ -79,7 +79,7 @@ class FactorizationMachine:
 def pick_terms(doc: np.ndarray, term: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Buckets whose documents' labels differ most surely from the average."""
     seen = np.bincount(term, minlength=BUCKETS)
-    ones = np.bincount(term, labels[doc], minlength=BUCKETS)
+    ones = np.bincount(term[(labels == 1)[doc]], minlength=BUCKETS)
     share = labels.mean()
     evidence = np.abs(ones - seen * share) / np.sqrt(seen * share * (1 - share) + 0.5)
     best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
@@ -95,8 +95,10 @@ def fit_machine(doc: np.ndarray, term: np.ndarray, labels: np.ndarray, seed: int
     k = len(terms)
     if not k:
         return FactorizationMachine(terms, bias, np.zeros(0), np.zeros((0, FACTORS)))
-    at = np.searchsorted(terms, term)
-    known = terms[np.minimum(at, k - 1)] == term
+    place = np.full(BUCKETS, -1, np.int32)
+    place[terms] = np.arange(k)
+    at = place[term]
+    known = at >= 0
     n = len(labels)
     # At most MAX_SAMPLE x MAX_TERMS cells, so the driver holds 164 MB of them.
     present = np.zeros((n, k), np.float32)
@@ -134,7 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_SAMPLE)
             .mapInArrow(work, "terms array<int>, doc_id long, label long").toArrow().sort_by("doc_id"))
     terms = rows.column("terms").combine_chunks()
     sizes = np.diff(terms.offsets.to_numpy()) if rows.num_rows else np.zeros(0, np.int64)
-    return fit_machine(np.repeat(np.arange(rows.num_rows), sizes), terms.flatten().to_numpy().astype(np.int64),
+    return fit_machine(np.repeat(np.arange(rows.num_rows, dtype=np.int32), sizes), terms.flatten().to_numpy(),
                        rows.column("label").to_numpy().astype(np.float64))
 
 
