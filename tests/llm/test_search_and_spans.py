@@ -84,6 +84,23 @@ def test_loose_candidates_follow_their_context(make_docs):
     assert not any(rows[i] for i in range(40, 80))
 
 
+def test_national_numbers_are_found_beside_fixed_formats(make_docs):
+    numbers = ["01 23 45 67 89", "612 34 56 78", "030 1234567", "555-1234", "(030) 123 45 67"]  # made up
+    called = [f"please call me at {n} today" for n in numbers]
+    others = ["the years 1990-1995 were", "on 2024-01-05 we met", "order 1234567 was sent", "a sum of $ 12 000 000 was", "pi is 3.14159265 or so"]
+    fixed = [f"und +1 (555) 010-{1000 + i} der x{i}@example.com die" for i in range(200)]
+    for more in ([], fixed):
+        rows = {r.doc_id: r for r in personal_spans(make_docs(called + others + more)).collect()}
+        for i, n in enumerate(numbers):
+            assert [(s.start, s.stop) for s in rows[i].more_spans] == [(18, 18 + len(n))], n
+        assert not any(rows[i].more_spans for i in range(len(called), len(rows)))
+
+
+def test_long_runs_of_numbers_are_no_candidates(make_docs):
+    runs = ["1 " * 200_000 + "1a", "555-" * 100_000 + "x", "(" * 200_000 + "1", "9" * 200_000]
+    assert not any(r.more_spans for r in personal_spans(make_docs(runs)).collect())
+
+
 def test_reliabilities_side_with_the_labelers_that_agree():
     chance = estimate_reliabilities([((1, 1, 1, 0, 0), 50), ((-1, -1, 0, -1, 0), 50), ((1, 1, 0, 0, 0), 20)])
     assert chance[0] > 0.9 and chance[1] < 0.1 and chance[2] > 0.5
