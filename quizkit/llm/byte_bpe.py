@@ -7,9 +7,10 @@ classes, and each word's bytes are merged by rank, with the results cached.
 from __future__ import annotations
 
 import heapq
+import re
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
@@ -20,12 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from quizkit.llm.common import chunks, whole_texts
-from quizkit.llm.vocabulary import load_ranks, ranks_path
+from quizkit.llm.vocabulary import load_encoding, load_ranks, ranks_path
 
 # Words whose ids a task remembers before it starts anew.
 CACHED_WORDS = 500_000
 # Bytes from which a heap finds the next pair faster than a look at all pairs.
 LONG_WORD = 100
+# A run of white space that is long for a pattern that backtracks.
+LONG_BLANK = 100_000
+LONG_BLANKS = re.compile(r"(?<!\s)\s{%d}" % LONG_BLANK)
 LETTER, NUMBER, OTHER, SPACE = range(4)
 # Unicode's White_Space characters: ranges, both ends included.
 WHITE_SPACE = ((0x09, 0x0D), (0x20, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680), (0x2000, 0x200A),
@@ -265,6 +269,23 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def text_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Encodes one text at a time.
+
+    The compiled encoder is the fastest for that, but its pattern backtracks
+    over white space and gives up on runs of several hundred thousand
+    characters.  Texts with such runs go to ``Encoder``, which gives the same ids.
+    """
+    compiled = load_encoding(path).encode_to_numpy
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= LONG_BLANK and LONG_BLANKS.search(text):
+            return encoder(path).encode([text])[0]
+        return compiled(text, disallowed_special=())
+
+    return encode
+
+
 def encode_batches(batches: Iterable[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """(doc_id, text) to (doc_id, ids, offsets)."""
     coder = encoder(path)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quizkit.llm.byte_bpe import text_encoder
 from quizkit.llm.common import cut, whole_texts
-from quizkit.llm.vocabulary import load_encoding, ranks_path
+from quizkit.llm.vocabulary import ranks_path
 
 CAPACITY = 1024
 END_ID = 2
@@ -33,11 +34,11 @@ def document_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END
     path = ranks_path(tokenizer_dir)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(path).encode_to_numpy
+        encode = text_encoder(path)
         for batch in batches:
             rows, sizes, starts, crcs, pieces = [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
-                ids = np.append(encode(text.as_py(), disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py()), end_id).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for piece, stop in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(0, stop - capacity) if piece else 0

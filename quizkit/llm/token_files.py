@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quizkit.llm.byte_bpe import text_encoder
 from quizkit.llm.common import cut, whole_texts
-from quizkit.llm.vocabulary import load_encoding, ranks_path
+from quizkit.llm.vocabulary import ranks_path
 
 # The id after the last one of the vocabulary, which no text encodes to.
 END_OF_DOCUMENT = 50256
@@ -31,9 +32,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str | None = No
     ranks = ranks_path(tokenizer_dir)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoding(ranks).encode_to_numpy
+        encode = text_encoder(ranks)
         for batch in batches:
-            lines = [encode(t.as_py(), disallowed_special=()).astype(TOKEN).tobytes() for t in batch.column("text")]
+            lines = [encode(t.as_py()).astype(TOKEN).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(lines, pa.binary())], ["tokens"])
 
     separator = np.array([END_OF_DOCUMENT], TOKEN).tobytes().decode("latin-1")

@@ -85,6 +85,17 @@ def test_packing_is_whole_gapless_and_tight(make_docs, encoding):
     assert len(sequences) <= best_fit_decreasing([r.length for r in rows], 1024) + 1
 
 
+def test_long_runs_of_white_space_are_packed_and_counted(spark, make_docs, tmp_path):
+    # Made up for the test.  Each space before the last is a token; line breaks merge in pairs.
+    docs = make_docs([" " * 1_000_000 + "x", "\n" * 1_000_000 + "x", "short"])
+    sizes = defaultdict(int)
+    for r in pack_documents(docs).collect():
+        sizes[r.doc_id] += r.length
+    assert sizes == {0: 1_000_001, 1: 500_003, 2: 2}
+    token_files.write_token_files(docs, str(tmp_path / "tokens"))
+    assert sorted(r.n_tokens for r in token_files.count_tokens(spark, str(tmp_path / "tokens")).collect()) == [1, 500_002, 1_000_000]
+
+
 def best_fit_decreasing(sizes, capacity):
     gaps = []
     for s in sorted(sizes, reverse=True):
