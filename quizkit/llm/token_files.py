@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,9 @@ TOKEN = np.dtype("<u2")
 # Tokens of a block that is searched at once.
 BLOCK_TOKENS = 1 << 20
 DOCUMENTS_PER_FILE = 20_000
+# Bytes up to which one task reads a file whole; larger ones are read in ranges.
+WHOLE_FILE = 64 << 20
+BLOCKS = "file string, block long, head long, tail long, inner array<long>"
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_dir: str | None = None, text_col: str = "text") -> None:
@@ -53,6 +58,28 @@ def block_lengths(tokens: np.ndarray, end: int) -> tuple[int, int, np.ndarray]:
     return int(at[0]), len(tokens) - 1 - int(at[-1]), np.diff(at) - 1
 
 
+def range_blocks(spark: SparkSession, file: str, size: int, end: int) -> DataFrame:
+    """The blocks of one large file, whose byte ranges are read by separate tasks.
+
+    Records must fill the file exactly, so they are as long as its number of
+    tokens allows: one token at worst.
+    """
+    tokens, block_tokens = size // TOKEN.itemsize, BLOCK_TOKENS
+    record = next(n for n in range(min(block_tokens, tokens), 0, -1) if tokens % n == 0)
+
+    def work(part: int, records: Iterator[bytes]) -> Iterator[tuple]:
+        block = part << 32
+        while data := b"".join(islice(records, max(1, block_tokens // record))):
+            head, tail, inner = block_lengths(np.frombuffer(data, TOKEN), end)
+            yield file, block, head, tail, inner.tolist()
+            block += 1
+
+    # The path is a pattern to the reader, and a comma outside braces parts two paths.
+    literal = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file).replace(",", "{\\,}")
+    ranges = spark.sparkContext.binaryRecords(literal, record * TOKEN.itemsize)
+    return spark.createDataFrame(ranges.mapPartitionsWithIndex(work), BLOCKS, verifySchema=False)
+
+
 def count_tokens(spark: SparkSession, path: str, end: int = END_OF_DOCUMENT) -> DataFrame:
     """(file, document, n_tokens) for every document in the token files at ``path``.
 
@@ -60,8 +87,8 @@ def count_tokens(spark: SparkSession, path: str, end: int = END_OF_DOCUMENT) ->
     Separators are searched block by block.  A document that began in an
     earlier block, or in an earlier file in order of name, gets the tokens it
     has there from a running sum over the blocks, each of which is one short
-    row.  Tokens after the last separator of all are one more document.  A
-    file can have 2 GB at most.
+    row.  Tokens after the last separator of all are one more document.  Files
+    can have any size.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +102,11 @@ def count_tokens(spark: SparkSession, path: str, end: int = END_OF_DOCUMENT) ->
                          pa.array([tail], pa.int64()), pa.array([inner], pa.list_(pa.int64()))],
                         ["file", "block", "head", "tail", "inner"])
 
-    blocks = cut(spark.read.format("binaryFile").load(path).select("path", "content")
-                 .mapInArrow(work, "file string, block long, head long, tail long, inner array<long>"), "token_blocks")
+    files = spark.read.format("binaryFile").load(path)
+    found = files.where(F.col("length") <= WHOLE_FILE).select("path", "content").mapInArrow(work, BLOCKS)
+    for file, size in files.where(F.col("length") > WHOLE_FILE).select("path", "length").collect():
+        found = found.unionByName(range_blocks(spark, file, size, end))
+    blocks = cut(found, "token_blocks")
     order = Window.orderBy("file", "block")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     has_end = F.col("head") >= 0

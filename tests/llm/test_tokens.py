@@ -134,6 +134,25 @@ def test_documents_may_run_over_blocks_and_files(spark, monkeypatch, tmp_path):
     assert [(r.file[-1], r.document, r.n_tokens) for r in found] == [("b", 0, 11), ("b", 1, 0), ("c", 0, 6), ("c", 1, 6)]
 
 
+def test_large_files_are_read_in_ranges(spark, monkeypatch, tmp_path):
+    end = token_files.END_OF_DOCUMENT
+    tokens = np.ones(36_000_000, "<u2")  # 72 MB: more than one range
+    ends = np.append(np.arange(999_998, len(tokens), 1_700_001), len(tokens) - 1)
+    tokens[ends] = end
+    (tmp_path / "large, [1]").write_bytes(tokens.tobytes())
+    monkeypatch.setattr(token_files, "WHOLE_FILE", 64 << 20, raising=False)
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 64 << 20)  # as if 2 GB, above which no file is read whole
+    try:
+        found = token_files.count_tokens(spark, str(tmp_path)).orderBy("document").collect()
+        assert [r.n_tokens for r in found] == (np.diff(ends, prepend=-1) - 1).tolist()
+        monkeypatch.setattr(token_files, "WHOLE_FILE", 8, raising=False)
+        (tmp_path / "b").mkdir()
+        (tmp_path / "b" / "prime").write_bytes(np.array([1, 1, end, end, 1, 1, 1], "<u2").tobytes())
+        assert sorted(r.n_tokens for r in token_files.count_tokens(spark, str(tmp_path / "b")).collect()) == [0, 2, 3]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_empty_tables(spark, make_docs, tmp_path):
     assert round_trip_digests(make_docs([])).count() == 0
     assert pack_documents(make_docs([])).count() == 0
