@@ -50,15 +50,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """One document of each group whose SimHash fingerprints link at 2 bits.
 
     The one with the smallest doc_id stays.  Rows that repeat a document stay
-    once.  Rows without doc_id cannot be told apart and all stay."""
-    groups = cut(simhash_groups(docs, shingle=3, distance=2), "groups")
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once; different texts that share a doc_id are different documents.  Rows
+    without doc_id cannot be told apart and all stay."""
+    key, columns = fresh(docs, "text_key"), docs.columns
+    keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), keyed_texts(docs)[1]))
+    groups = cut(simhash_groups(keyed, shingle=3, distance=2, id_col=key).withColumnRenamed("doc_id", key), "groups")
+    others = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    kept = keyed.join(others, key, "left_anti")
+    repeated = groups.where(F.col(key) == F.col("component_id")).groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+        return kept.select(columns)
+    once = kept.join(repeated, key, "left_semi").dropDuplicates([key]).select(columns)
+    return kept.join(repeated, key, "left_anti").select(columns).unionByName(once)
 
 
 def whole_characters(data: bytes, start: int, stop: int) -> tuple[int, int]:

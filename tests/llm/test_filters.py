@@ -61,6 +61,14 @@ def test_one_document_of_a_group_stays(spark, odd_docs, labelled):
     assert left.count(1) == 1 and 3 not in left and None in left
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, make_docs):
+    copied, own, other = "one two three four five six", "a text of its own about rivers and hills", "quite another one on ships, sails and wind"
+    docs = make_docs([(1, copied), (2, copied), (2, own), (3, own + "!?"), (4, own), (4, other), (4, other), (None, copied)])
+    left = [(r.doc_id, r.text) for r in stages.keep_one_of_each_group(spark, docs, "").collect()]
+    assert {(1, copied), (2, own), (4, other), (None, copied)} <= set(left)
+    assert (2, copied) not in left and (4, own) not in left and left.count((4, other)) == 1
+
+
 def test_personal_data_is_masked(spark, odd_docs, labelled):
     out = stages.mask_personal_data(spark, odd_docs, labelled)
     assert out.where("text = 'write to <email> now'").count() == 1
