@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quizkit.llm.byte_bpe import round_trip_digests
 from quizkit.llm.common import read
 from quizkit.llm.embedding_dedup import near_duplicate_vectors
+from quizkit.llm.id_planes import read_id_files, write_id_files
 from quizkit.llm.labelled import fold
 from quizkit.llm.packing import pack_documents
 from quizkit.llm.personal_data import KINDS, personal_spans, written
@@ -93,3 +94,10 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "token_files")
     write_token_files(read(spark, data_dir, "documents"), path)
     return count_tokens(spark, path)
+
+
+def documents_in_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as found in compressed id files made from the table."""
+    path = run_folder(spark, "id_files")
+    write_id_files(read(spark, data_dir, "documents"), path)
+    return read_id_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
