@@ -62,6 +62,29 @@ def ingest_items(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                           *B.ITEM_OPTION_COLUMNS, "answer")
 
 
+def prepare_csv_bank(spark: SparkSession, csv_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Turn the raw CSV files below ``csv_dir`` into clean train, val and test items.
+
+    Headers are resolved file by file, keys are normalised, and rows without a
+    usable key are dropped.  Items whose passages are equal once cleaned share a
+    split; an item without a passage stands alone.  Writes ``items``, one folder
+    for each split, and ``report``, their row counts; returns the items.
+    """
+    out = out_dir or run_folder(spark, "prepare_csv_bank")
+    B.read_csv_cells(spark, csv_dir).write.mode("overwrite").parquet(f"{out}/raw")
+    rows = B.bank_from_cells(spark.read.parquet(f"{out}/raw"))
+    passage = T.clean("article")
+    rows = (rows.withColumn("answer", T.normalize_answer("answer")).where("answer is not null")
+            .withColumn("passage", F.when(passage == "", F.concat(F.lit("item "), "item_id")).otherwise(F.sha2(passage, 256))))
+    rows = B.require_rows(rows, "row with a usable answer")
+    clean = rows.select("item_id", "id", S.split_groups(rows, "passage", seed).alias("split"), "article", "question",
+                        *[F.col(letter).alias(c) for letter, c in zip(B.OPTION_LETTERS, B.ITEM_OPTION_COLUMNS)], "answer")
+    clean.write.mode("overwrite").partitionBy("split").parquet(f"{out}/items")
+    written = spark.read.parquet(f"{out}/items")
+    written.groupBy("split").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{out}/report")
+    return written.select(*clean.columns)
+
+
 def split_items(spark: SparkSession, data_dir: str, seed: int = 42,
                 out_dir: str | None = None) -> DataFrame:
     """Seeded 80/10/10 split of accepted items, one table per split."""

@@ -7,7 +7,7 @@ clean item table every other job starts from.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quizkit.functions import text as T
@@ -34,17 +34,55 @@ class MissingColumnsError(ValueError):
     """Raised when required item columns cannot be found under any alias."""
 
 
-def read_bank_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read every CSV file below ``path`` as text columns plus its source path.
+# White space at either end of a text belongs to it, a quoted empty text is
+# empty, and nothing at all between two commas is null.
+CSV_OPTIONS = {"escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What the reader shall call a null, or it takes quoted empty texts for nulls too.
+NULL_CELL = "\0"
+# Columns that a bank file can have at most.
+MAX_CSV_COLUMNS = 100
 
-    Passages hold quoted line breaks, so the reader runs in multi-line mode;
-    such files cannot be split, which is why jobs convert them to Parquet once.
+
+def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    """(file, row, cells) of every record in the CSV files below ``path``.
+
+    ``row`` rises within a file, whose first record is its header.  Passages hold
+    quoted line breaks, so files are parsed whole, each by one task.
     """
-    df = (spark.read.option("header", True).option("multiLine", True)
-          .option("escape", '"').option("recursiveFileLookup", True)
-          .option("inferSchema", False).csv(path))
-    df = df.select("*", F.col("_metadata.file_path").alias("source_file"))
-    return df
+    names = [f"c{i}" for i in range(MAX_CSV_COLUMNS)]
+    cells = spark.read.options(**CSV_OPTIONS, nullValue=NULL_CELL, recursiveFileLookup=True).schema(", ".join(f"{n} string" for n in names)).csv(path)
+    return cells.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"),
+                        F.array(*names).alias("cells"))
+
+
+def bank_from_cells(cells: DataFrame) -> DataFrame:
+    """Rows of ``read_csv_cells`` as standard item columns, whatever each file calls them.
+
+    Each file's header is resolved on its own, so files may differ in names,
+    order and further columns.  Fails naming the columns that a file lacks.  An
+    ``item_id`` column is kept if all files have one.  Without an ``id`` column,
+    ``id`` is the item id written as text.
+    """
+    spark = cells.sparkSession
+    headers = cells.groupBy("file").agg(F.min_by("cells", "row").alias("header"), F.min("row").alias("first"))
+    places = []
+    for header, file in headers.groupBy("header").agg(F.min("file")).collect():
+        columns = [(name or "").lstrip("\ufeff") for name in header]
+        found = resolve_aliases(columns)
+        missing = [c for c in STANDARD_COLUMNS if c != "id" and found[c] is None]
+        if missing:
+            raise MissingColumnsError(f"missing required columns: {', '.join(missing)} (in {file})")
+        own = next((c for c in columns if c.strip().lower() == "item_id"), None)
+        places.append((header, [columns.index(c) if c is not None else None for c in (own, *found.values())]))
+    if not places:
+        raise ValueError("no bank file found")
+    placed = headers.join(F.broadcast(spark.createDataFrame(places, "header array<string>, places array<int>")), "header")
+    cell = lambda i: F.get("cells", F.get("places", F.lit(i)))
+    rows = cells.join(placed.select("file", "first", "places"), "file").where("row > first")
+    rows = rows.select(cell(0).cast("bigint").alias("item_id"), F.get("places", F.lit(1)).isNull().alias("no_id"),
+                       *[cell(i).alias(c) for i, c in enumerate(COLUMN_ALIASES, 1)])
+    rows = rows if all(p[0] is not None for _, p in places) else with_item_id(rows.drop("item_id"))
+    return rows.withColumn("id", F.when(F.col("no_id"), F.col("item_id").cast("string")).otherwise(F.col("id"))).drop("no_id")
 
 
 def with_item_id(df: DataFrame) -> DataFrame:
@@ -57,7 +95,6 @@ def with_item_id(df: DataFrame) -> DataFrame:
         return df
     cols = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\u0000")) for c in df.columns]
     content = F.xxhash64(*cols)
-    from pyspark.sql import Window
     occurrence = F.row_number().over(Window.partitionBy(content).orderBy(content))
     return df.withColumn("item_id", F.xxhash64(content, occurrence))
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quizkit.operators import attempts as A
+from quizkit.operators.calibration import calibrate
 from quizkit.plans import attempt_jobs, bank_jobs
+from quizkit.streaming import activity
 from tests.conftest import rows_of_spark
 
 START = datetime(2026, 3, 1, 12)
@@ -44,6 +48,39 @@ def test_a_gap_of_more_than_half_an_hour_starts_a_period(attempts, bank):
     assert found == [(7, 2, 1), (8, 2, 0), (9, 1, 0), (9, 1, 0)]
 
 
+def test_periods_equal_a_walk_through_each_session(spark, sf0001):
+    graded = attempt_jobs.grade_attempts(spark, sf0001).select("session_id", "answered_at", "correct")
+    want, last = [], None
+    for session, at, correct in sorted(map(tuple, graded.collect()), key=lambda r: r[:2]):
+        if last != session or at - want[-1][2] > timedelta(minutes=30):
+            want.append([session, at, at, 0, 0])
+        last = session
+        want[-1][2:] = [at, want[-1][3] + 1, want[-1][4] + bool(correct)]
+    found = attempt_jobs.session_activity(spark, sf0001).collect()
+    assert sorted(list(r)[:5] for r in found) == want
+    assert all(r.accuracy_pct == 100 * r.n_correct / r.attempts for r in found)
+
+
+def test_calibration_is_stationary_and_ignores_the_order(spark, tmp_path):
+    # Made up for the test: strong learners answer item 1, weak ones item 2; session 0 answers all.
+    rows = [(s, i, int((s * 7 + i * 3) % 10 < (8 if s > 30 else 3))) for s in range(61) for i in range(12)
+            if s == 0 or (i == 1 and s > 30) or (i == 2 and s <= 30) or (i > 2 and (s + i) % 4 == 0)]
+    answers = spark.createDataFrame(rows, "session_id long, item_id long, right int")
+    sessions, items = ({r[0]: r for r in side.collect()} for side in calibrate(answers))
+    excess = {("s", s): 0.0 for s in sessions} | {("i", i): 0.0 for i in items}
+    for s, i, right in rows:
+        chance = 1 / (1 + math.exp(-sessions[s].value - items[i].value))
+        excess["s", s] += right - chance
+        excess["i", i] += right - chance
+    assert all(abs(r.value - excess["s", s]) < 1e-6 for s, r in sessions.items())
+    assert all(abs(r.value - excess["i", i]) < 1e-6 and r.answers == sum(x[1] == i for x in rows) for i, r in items.items())
+    right = lambda item: [r for _, i, r in rows if i == item]
+    assert sum(right(1)) / len(right(1)) - sum(right(2)) / len(right(2)) > 0.4 > abs(items[1].value - items[2].value) / 4
+    again = {r[0]: r.value for r in calibrate(answers.repartition(5).orderBy(F.desc("item_id")))[1].collect()}
+    assert again == pytest.approx({i: r.value for i, r in items.items()}, abs=1e-7)
+    assert [side.count() for side in calibrate(answers.limit(0))] == [0, 0]
+
+
 @pytest.fixture(scope="module")
 def folder_tables(spark, sf0001, tmp_path_factory):
     """The smallest tables, written by Spark as folders of several files."""
@@ -63,6 +100,25 @@ def test_streams_equal_the_batch_over_files_folders_and_batches(spark, sf0001, f
         assert rows_of_spark(stream(spark, folder_tables, str(tmp_path), max_files=1), batch.columns) == expected
 
 
+@pytest.mark.parametrize("delay_hours", [0, 100])
+def test_streamed_activity_equals_the_batch_after_late_attempts_and_stops(spark, sf0001, tmp_path, monkeypatch, delay_hours):
+    monkeypatch.setattr(activity, "ALL_SESSIONS_EVERY", 3)
+    batch = attempt_jobs.session_activity(spark, sf0001)
+    expected = rows_of_spark(batch, batch.columns)
+    table = spark.read.parquet(f"{sf0001}/quiz_attempts.parquet")
+    bank = spark.read.parquet(f"{sf0001}/question_bank.parquet")
+    bank.write.parquet(str(tmp_path / "question_bank.parquet"))
+    parts = [F.lit(True), F.lit(True), F.lit(True), F.lit(True), F.col("session_id") % 3 == 0]
+    for turn, extra in enumerate(parts):  # each part has attempts of all times; the last repeats some
+        own = F.pmod(F.xxhash64("attempt_id"), F.lit(4)) == turn % 4
+        table.where(own & extra).coalesce(2).write.mode("append").parquet(str(tmp_path / "quiz_attempts.parquet"))
+        found = attempt_jobs.stream_session_activity(spark, str(tmp_path), str(tmp_path / "out"), max_files=1, delay_hours=delay_hours)
+        if turn >= 3:
+            assert rows_of_spark(found, batch.columns) == expected
+    published = activity.published_periods(spark, str(tmp_path / "out"))
+    assert 0 < published.count() < len(expected)
+
+
 def test_quiz_stream_makes_one_quiz_per_submission(spark, folder_tables, tmp_path):
     ids = [r[0] for r in attempt_jobs.stream_quizzes(spark, folder_tables, str(tmp_path), max_files=1).select("submission_id").collect()]
     again = attempt_jobs.stream_quizzes(spark, folder_tables, str(tmp_path), max_files=1).count()
