@@ -15,7 +15,7 @@ from quizkit.operators import features as FE
 from quizkit.operators import vocabulary as V
 from quizkit.plans.bank_jobs import items
 from quizkit.session import run_folder
-from quizkit.sources.tables import read_word_lists
+from quizkit.sources.tables import BANK, WORDS, built_once, read_word_lists
 
 FEATURE_COLUMNS = ("item_id", "opt_label", "split", "label", "term_indices", *FE.LEXICAL_COLUMNS)
 
@@ -65,6 +65,12 @@ def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(f"{out}/features"), out
 
 
+def shared_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """``prepare_features`` for all jobs of a session: built by the first that needs it."""
+    folder = built_once(spark, data_dir, (BANK, WORDS), "features", lambda out: prepare_features(spark, data_dir, out))
+    return spark.read.parquet(f"{folder}/features"), folder
+
+
 def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Option feature rows per split: term indices and six lexical features."""
     feats, _ = prepare_features(spark, data_dir, out_dir)

@@ -1,7 +1,7 @@
 """Jobs that train, save, compare and apply the answer-verification models.
 
-Every job starts from the feature rows written by ``prepare_features`` (the
-train-fitted vocabulary and option features per split), fits MLlib models
+Every job starts from the session's feature rows (the train-fitted vocabulary
+and option features per split, see ``shared_features``), fits MLlib models
 on the train split, saves them under an output folder and scores the
 validation (or test) split.  Saved models are read back by
 ``benchmark_saved_models`` and ``verify_answers``; a missing model is an
@@ -19,7 +19,7 @@ from quizkit.operators import naive_bayes as NB
 from quizkit.operators.learners import CalibratedSVM, Stacking
 from quizkit.operators.options import overlap_score as rule_scores
 from quizkit.plans.bank_jobs import items
-from quizkit.plans.feature_jobs import prepare_features
+from quizkit.plans.feature_jobs import shared_features
 from quizkit.session import run_folder
 
 KEYS = ["item_id", "opt_label"]
@@ -29,6 +29,18 @@ def _split(feats: DataFrame, name: str) -> DataFrame:
     return feats.where(F.col("split") == name)
 
 
+def _features(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The session's feature rows; ``out``, where models will be saved, keeps their place."""
+    feats, folder = shared_features(spark, data_dir)
+    spark.createDataFrame([(folder,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/features_folder")
+    return feats
+
+
+def _saved_features(spark: SparkSession, model_dir: str) -> DataFrame:
+    """The feature rows that the models in ``model_dir`` were fitted on."""
+    return spark.read.parquet(f"{spark.read.text(f'{model_dir}/features_folder').first()[0]}/features")
+
+
 def _scored(preds: DataFrame) -> DataFrame:
     return preds.select(*KEYS, "probability", "prediction")
 
@@ -37,7 +49,7 @@ def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    c: float = 1.0) -> DataFrame:
     """Balanced logistic model fitted on train rows; val rows scored."""
     out = out_dir or run_folder(spark, "train_logistic")
-    feats, _ = prepare_features(spark, data_dir, f"{out}/features")
+    feats = _features(spark, data_dir, out)
     model = L.fit_logistic(_split(feats, "train"), c=c)
     model.write().overwrite().save(f"{out}/models/logistic")
     return _scored(L.predictions(L.score_logistic(model, _split(feats, "val"))))
@@ -47,7 +59,7 @@ def train_calibrated_svm(spark: SparkSession, data_dir: str, out_dir: str | None
                          c: float = 1.0, seed: int = 42) -> DataFrame:
     """Balanced linear SVM with three-fold sigmoid calibration; val rows scored."""
     out = out_dir or run_folder(spark, "train_calibrated_svm")
-    feats, _ = prepare_features(spark, data_dir, f"{out}/features")
+    feats = _features(spark, data_dir, out)
     model = L.fit_calibrated_svm(_split(feats, "train"), c=c, seed=seed)
     model.save(spark, f"{out}/models/calibrated_svm")
     return _scored(L.predictions(model.score(_split(feats, "val"))))
@@ -57,7 +69,7 @@ def train_stacking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    seed: int = 42) -> DataFrame:
     """Stacked logistic + calibrated SVM (C=0.7) under a balanced logistic meta-model."""
     out = out_dir or run_folder(spark, "train_stacking")
-    feats, _ = prepare_features(spark, data_dir, f"{out}/features")
+    feats = _features(spark, data_dir, out)
     model = L.fit_stacking(_split(feats, "train"), seed=seed)
     model.save(spark, f"{out}/models/stacking")
     return _scored(L.predictions(model.score(_split(feats, "val"))))
@@ -67,7 +79,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None
                         seed: int = 42) -> DataFrame:
     """Gradient-boosted trees (120 trees, depth 4, rate 0.08); val rows scored."""
     out = out_dir or run_folder(spark, "train_boosted_trees")
-    feats, _ = prepare_features(spark, data_dir, f"{out}/features")
+    feats = _features(spark, data_dir, out)
     model = L.fit_boosted_trees(_split(feats, "train"), seed=seed)
     model.write().overwrite().save(f"{out}/models/boosted_trees")
     return _scored(L.predictions(L.score_logistic(model, _split(feats, "val"))))
@@ -145,7 +157,7 @@ def train_answer_models(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit and save every answer model; write and return the val comparison
     (model, accuracy, macro_f1, roc_auc) and the best model by macro F1."""
     out = out_dir or run_folder(spark, "train_answer_models")
-    feats, _ = prepare_features(spark, data_dir, f"{out}/features")
+    feats = _features(spark, data_dir, out)
     models = _fit_models(spark, _split(feats, "train"), out, skip_slow, seed)
     preds = model_predictions(models, _split(feats, "val"))
     preds.write.mode("overwrite").parquet(f"{out}/val_predictions")
@@ -179,7 +191,7 @@ def benchmark_saved_models(spark: SparkSession, data_dir: str, model_dir: str |
         train_answer_models(spark, data_dir, model_dir).count()
     names = saved_model_names(spark, model_dir)
     models = _load_models(spark, model_dir, names)
-    feats = spark.read.parquet(f"{model_dir}/features/features")
+    feats = _saved_features(spark, model_dir)
     preds = model_predictions(models, _split(feats, split))
     preds = preds.unionByName(_rule_predictions(spark, data_dir, split))
     table = M.compare_models(preds, split=None).drop("is_best")
@@ -202,10 +214,10 @@ def verify_answers(spark: SparkSession, data_dir: str, split: str = "val", score
         raise ValueError(f"unknown scorer {scorer!r}; use 'models' or 'rule'")
     if model_dir is None:
         model_dir = run_folder(spark, "answer_models")
-        feats, _ = prepare_features(spark, data_dir, f"{model_dir}/features")
+        feats = _features(spark, data_dir, model_dir)
         _fit_models(spark, _split(feats, "train"), model_dir, skip_slow=True, seed=42)
     models = _load_models(spark, model_dir, ("logistic", "calibrated_svm"))
-    feats = spark.read.parquet(f"{model_dir}/features/features")
+    feats = _saved_features(spark, model_dir)
     staged = feats.where(F.col("split") == split)
     staged = L.score_model(models["logistic"], staged, "_p1")
     staged = L.score_model(models["calibrated_svm"], staged, "_p2")
@@ -216,7 +228,7 @@ def train_question_type(spark: SparkSession, data_dir: str, out_dir: str | None
                         alpha: float = 0.1) -> DataFrame:
     """Complement naive Bayes from term presence to question type; val rows predicted."""
     out = out_dir or run_folder(spark, "train_question_type")
-    feats, fdir = prepare_features(spark, data_dir, f"{out}/features")
+    feats, fdir = shared_features(spark, data_dir)
     vocab = spark.read.parquet(f"{fdir}/vocabulary")
     weights, classes = NB.fit(_split(feats, "train"), vocab, "qtype", alpha=alpha)
     weights.write.mode("overwrite").parquet(f"{out}/class_term_weights")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quizkit.session import shared_dir
+
 BANK = "question_bank"
 ATTEMPTS = "quiz_attempts"
 FEED = "passage_feed"
@@ -27,6 +31,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def built_once(spark: SparkSession, data_dir: str, names: tuple[str, ...], what: str, build: Callable[[str], object]) -> str:
+    """The folder of something that is built from tables, such as their features.
+
+    ``build`` fills the folder unless an earlier job of this session did so from
+    the same files, which their paths, sizes and times of change tell.  A folder
+    whose build did not end is filled again.
+    """
+    files = spark.read.format("binaryFile").load([table_path(data_dir, n) for n in names]).select("path", "length", "modificationTime")
+    version = files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
+    folder = f"{shared_dir(spark).rstrip('/')}/{what}/{version}"
+    try:
+        spark.read.parquet(f"{folder}/ready")
+    except AnalysisException:
+        build(folder)
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{folder}/ready")
+    return folder
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """``df`` over at least the session's parallelism, for CPU-heavy text work.
 
