@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -146,6 +147,56 @@ def meteor_udf(reference: pd.Series, hypothesis: pd.Series) -> pd.Series:
     return pd.Series([0.0 if math.isnan(x) else x for x in out], dtype="float64")
 
 
+def multi_bleu(references: list[str], hypothesis: str) -> float:
+    """Sentence BLEU-4 against several references, on white-space tokens with their case.
+
+    An n-gram counts as often as in the reference that has it most often.  The
+    j-th order without a match gets ln(c) / (5 * 2**j) matches, c being the number
+    of tokens (smoothing method 4 of Chen and Cherry, 2014).
+    """
+    h, refs = hypothesis.split(), [r.split() for r in references]
+    grams = lambda tokens, n: Counter(zip(*[tokens[i:] for i in range(n)]))
+    if len(h) < 2 or not refs:
+        return 0.0
+    logs, zeros = 0.0, 0
+    for n in range(1, MAX_ORDER + 1):
+        own, most = grams(h, n), Counter()
+        for r in refs:
+            most |= grams(r, n)
+        matches = sum((own & most).values())
+        if not matches:
+            if n == 1:
+                return 0.0
+            zeros += 1
+            matches = math.log(len(h)) / (5 * 2 ** zeros)
+        logs += math.log(matches / max(1, len(h) - n + 1))
+    closest = min((len(r) for r in refs), key=lambda r: (abs(r - len(h)), r))
+    return min(1.0, math.exp(1 - closest / len(h))) * math.exp(logs / MAX_ORDER)
+
+
+@F.pandas_udf(TY.StructType([TY.StructField(c, TY.DoubleType()) for c in ("bleu", "rouge_l", "meteor")]))
+def multi_reference_udf(references: pd.Series, hypothesis: pd.Series) -> pd.DataFrame:
+    rows = [(0.0, 0.0, 0.0) if r is None or not len(r) or not (h or "").strip() else
+            (multi_bleu(list(r), h), rouge_l(" ".join(r), h), max(meteor(x, h) for x in r)) for r, h in zip(references, hypothesis)]
+    return pd.DataFrame(rows, columns=["bleu", "rouge_l", "meteor"], dtype="float64")
+
+
+def multi_reference_report(pairs: DataFrame) -> DataFrame:
+    """Mean scores per kind and system against all gold texts of the item.
+
+    A pair's references are the different gold texts of all pairs with its item
+    and kind, in order of their first pair.  ROUGE-L takes them joined by spaces,
+    METEOR the one that fits best.  Without a hypothesis or reference a pair
+    scores 0.
+    """
+    group = ["item_id", "kind"]
+    texts = pairs.where(~T.is_blank("reference")).groupBy(*group, "reference").agg(F.min("pair_id").alias("first"))
+    references = texts.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("first", "reference")))["reference"].alias("references"))
+    scores = multi_reference_udf("references", _none_if_null("hypothesis"))
+    return (pairs.select(*group, "system", "hypothesis").join(references, group, "left").select("kind", "system", scores.alias("s"))
+            .groupBy("kind", "system").agg(F.count(F.lit(1)).alias("pairs"), *[F.avg(f"s.{c}").alias(c) for c in ("bleu", "rouge_l", "meteor")]))
+
+
 def _none_if_null(c: str):
     return F.when(F.col(c).isNotNull(), F.col(c))
 

@@ -72,7 +72,7 @@ def prepare_csv_bank(spark: SparkSession, csv_dir: str, seed: int = 42, out_dir:
     """
     out = out_dir or run_folder(spark, "prepare_csv_bank")
     B.read_csv_cells(spark, csv_dir).write.mode("overwrite").parquet(f"{out}/raw")
-    rows = B.bank_from_cells(spark.read.parquet(f"{out}/raw"))
+    rows = spread(B.bank_from_cells(spark.read.parquet(f"{out}/raw")), "item_id")
     passage = T.clean("article")
     rows = (rows.withColumn("answer", T.normalize_answer("answer")).where("answer is not null")
             .withColumn("passage", F.when(passage == "", F.concat(F.lit("item "), "item_id")).otherwise(F.sha2(passage, 256))))
@@ -85,6 +85,12 @@ def prepare_csv_bank(spark: SparkSession, csv_dir: str, seed: int = 42, out_dir:
     return written.select(*clean.columns)
 
 
+def audit_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault of every bank row, for editors to mend: unusable keys, blank
+    or equal texts, and items that were loaded before."""
+    return B.audit(spread(bank(spark, data_dir), "item_id"))
+
+
 def split_items(spark: SparkSession, data_dir: str, seed: int = 42,
                 out_dir: str | None = None) -> DataFrame:
     """Seeded 80/10/10 split of accepted items, one table per split."""

@@ -236,3 +236,8 @@ def train_question_type(spark: SparkSession, data_dir: str, out_dir: str | None
     val = _split(feats, "val").select(*KEYS, "qtype", "term_indices")
     pred = NB.predict(val, weights, classes, KEYS)
     return val.select(*KEYS, "qtype").join(pred, KEYS)
+
+
+def question_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the question-type model predicts each type on validation rows."""
+    return M.class_metrics(train_question_type(spark, data_dir), "qtype", "predicted")

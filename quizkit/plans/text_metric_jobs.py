@@ -30,3 +30,8 @@ def generation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or run_folder(spark, "generation_report")
     TM.generation_report(pairs(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def multi_reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean scores per kind and system against all gold texts of an item."""
+    return TM.multi_reference_report(pairs(spark, data_dir))

@@ -174,6 +174,32 @@ def rejected_items(bank: DataFrame) -> DataFrame:
             .select("*", reason.alias("reason")))
 
 
+def audit(bank: DataFrame) -> DataFrame:
+    """One row for every fault of every bank row: (item_id, fault, original_item_id).
+
+    Texts are compared in lower case with white-space runs as one space.  A
+    repeated item has an earlier row, by loaded_at and then item_id, with the same
+    texts and key; the earliest is its original.  Repeats are found by a digest
+    of the contents: no two rows are compared, and no text is shuffled.
+    """
+    plain = lambda c: F.coalesce(T.strip_ws(F.regexp_replace(F.lower(c), T.WS_RUN, " ")), F.lit(""))
+    texts = bank.select("item_id", "loaded_at", F.coalesce(T.normalize_answer("answer"), F.lit("")).alias("key"),
+                        *[plain(c).alias(c) for c in ("article", "question")],
+                        F.array(*[plain(c) for c in RAW_OPTION_COLUMNS]).alias("options"))
+    given = F.filter("options", lambda o: o != "")
+    faults = {"invalid_key": F.col("key") == "", "blank_article": F.col("article") == "", "blank_question": F.col("question") == "",
+              "blank_option": F.size(given) < len(RAW_OPTION_COLUMNS), "equal_options": F.size(F.array_distinct(given)) < F.size(given)}
+    content = F.sha2(F.to_json(F.struct("article", "question", "options", "key")), 256)
+    rows = texts.select("item_id", "loaded_at", content.alias("content"),
+                        F.array_compact(F.array(*[F.when(wrong, name) for name, wrong in faults.items()])).alias("faults"))
+    own = F.struct("loaded_at", "item_id")
+    repeated = (rows.groupBy("content").agg(F.min(own).alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
+                .select("content", "original.item_id").withColumnRenamed("item_id", "original_item_id"))
+    copies = rows.join(repeated, "content").where("item_id <> original_item_id")
+    return (rows.select("item_id", F.explode("faults").alias("fault"), F.lit(None).cast("bigint").alias("original_item_id"))
+            .unionByName(copies.select("item_id", F.lit("repeated_item").alias("fault"), "original_item_id")))
+
+
 def verify_splits(items: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows per split and the standard columns absent from the schema.
 
