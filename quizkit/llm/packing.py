@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,78 +59,95 @@ def document_pieces(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END
         T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]))
 
 
-def match_gaps(rows: DataFrame) -> DataFrame:
-    """One sweep: offer every gap to the largest item for which it is the best fit.
+class Gaps:
+    """Sequences with room left, in runs of neighbouring numbers with equal room."""
 
-    ``rows`` holds items (is_gap 0) and gaps (is_gap 1) with their ``size``.
-    From the largest size down, a gap is an opening bracket and an item a
-    closing one, so an item's bracket partner is the smallest gap that still
-    holds it and that no larger item took.  The partner of an item is the row
-    before it at the same nesting depth.
+    def __init__(self):
+        self.runs: dict[int, list[tuple[int, int]]] = {}
+        self.sizes: list[int] = []
 
-    Depths are running sums over all rows in order of size.  Sizes are whole
-    numbers up to the capacity, so the sum before each part of a size comes
-    from a table of counts whose length does not depend on the data, and rows
-    are numbered within a part.  A depth is passed at most once in each size,
-    so no depth gathers more rows than there are sizes.
+    def add(self, size: int, first: int, n: int) -> None:
+        if size and n:
+            if size not in self.runs:
+                insort(self.sizes, size)
+            self.runs.setdefault(size, []).append((first, n))
 
-    Returns all rows, items with the partner gap's ``gap_id`` and ``gap_size``.
+    def take(self, size: int) -> tuple[int, int, int] | None:
+        """The smallest gap size that holds ``size``, and a run of such gaps."""
+        at = bisect_left(self.sizes, size)
+        if at == len(self.sizes):
+            return None
+        gap = self.sizes[at]
+        first, n = self.runs[gap].pop()
+        if not self.runs[gap]:
+            del self.runs[gap], self.sizes[at]
+        return gap, first, n
+
+
+def match_runs(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Best fit for ``counts`` items of each size, largest first, run by run.
+
+    A step matches a run of equal items with a run of the smallest gaps that
+    hold them, fills each of these gaps as far as it goes, and puts back what is
+    left of it.  Equal items go where single ones would, one after another.
+
+    Returns rows (size, rank, each, sequence, offset): from number ``rank`` of
+    that size on, ``each`` items at a time go to one sequence after another.
+    Sizes are whole numbers up to the capacity, so the number of rows depends on
+    the capacity and hardly on the number of items (some 3,000 for 10 billion).
     """
-    part = ["size", "is_gap", "part"]
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(RANK_PARTS)).cast("int"))
-    order = Window.orderBy(F.desc("size"), F.desc("is_gap"), "part")
-    before = (rows.groupBy(*part).agg(F.count("*").alias("n"))
-              .withColumn("signed", F.when(F.col("is_gap") == 1, F.col("n")).otherwise(-F.col("n")))
-              .select(*part, (F.sum("signed").over(order.rowsBetween(Window.unboundedPreceding, 0))
-                              - F.col("signed")).alias("base")))
-    number = F.row_number().over(Window.partitionBy(*part).orderBy("id"))
-    placed = rows.withColumn("number", number).join(before, part)
-    # A gap leads from one depth to the next, an item back; both count for the upper one.
-    depth = F.when(F.col("is_gap") == 1, F.col("base") + F.col("number")).otherwise(
-        F.col("base") - F.col("number") + 1)
-    previous = Window.partitionBy("depth").orderBy(F.desc("size"), F.desc("is_gap"))
-    partner = F.lag(F.struct("is_gap", "id", "size")).over(previous)
-    taken = F.when((F.col("is_gap") == 0) & (F.col("before.is_gap") == 1), F.col("before"))
-    return (placed.withColumn("depth", depth).withColumn("before", partner)
-            .select("id", "size", "is_gap", taken["id"].alias("gap_id"), taken["size"].alias("gap_size")))
+    gaps, opened, rows = Gaps(), 0, []
+    for size in sorted(counts, reverse=True):
+        rank, left = 0, counts[size]
+        while left:
+            found = gaps.take(size)
+            if found is None:
+                new = -(-left // (capacity // size))
+                gaps.add(capacity, opened, new)
+                opened += new
+                continue
+            gap, first, n = found
+            each = min(gap // size, left)
+            used = min(n, left // each)
+            rows.append((size, rank, each, first, capacity - gap))
+            gaps.add(gap, first + used, n - used)
+            gaps.add(gap - each * size, first, used)
+            rank += used * each
+            left -= used * each
+    return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
 def best_fit(items: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """(id, sequence_id, offset) for items of (id bigint, size), 0 < size <= capacity.
 
-    Rounds of distributed best fit: sort items and gaps by size, match each
-    item with the smallest gap that holds it, let the largest item win a gap,
-    shrink the gaps and repeat.  When no item fits, as many empty sequences
-    are opened as the waiting items need at least.  Sequences have negative
-    ids; ids of items must be unique.
+    Items are counted by size; ``match_runs`` matches the runs of equal items
+    with gaps; and each item finds its place by its rank among those of its size.
+    Only the counts, one for each size, reach the driver.  Ids must be unique.
     """
-    spark = items.sparkSession
-    state = items.select("id", F.col("size").cast("long").alias("size"), F.lit(0).alias("is_gap"))
-    placed, opened, fits = [], 0, False
-    while True:
-        if not fits:
-            left = state.where("is_gap = 0").agg(F.sum("size"), F.count("*")).first()
-            if not left[1]:
-                break
-            more = -(-left[0] // capacity)
-            new = spark.range(opened + 1, opened + more + 1).select(
-                (-F.col("id")).alias("id"), F.lit(capacity).cast("long").alias("size"), F.lit(1).alias("is_gap"))
-            state = state.unionByName(new)
-            opened += more
-        matched = cut(match_gaps(state), "packing_round")
-        won = matched.where("gap_id is not null")
-        fits = not won.isEmpty()
-        placed.append(won.select("id", F.col("gap_id").alias("sequence_id"), (F.lit(capacity) - F.col("gap_size")).alias("offset")))
-        smaller = won.select(F.col("gap_id").alias("id"), (F.col("gap_size") - F.col("size")).alias("rest"))
-        gaps = (matched.where("is_gap = 1").join(smaller, "id", "left")
-                .select("id", F.coalesce("rest", "size").alias("size"), "is_gap").where("size > 0"))
-        state = gaps.unionByName(matched.where("is_gap = 0 and gap_id is null").select("id", "size", "is_gap"))
-    if not placed:
-        return items.select("id", F.col("id").alias("sequence_id"), F.col("size").cast("long").alias("offset")).limit(0)
-    out = placed[0]
-    for more in placed[1:]:
-        out = out.unionByName(more)
-    return out
+    items = items.select("id", F.col("size").cast("long").alias("size"),
+                         F.pmod(F.xxhash64("id"), F.lit(RANK_PARTS)).cast("int").alias("part"))
+    counts = items.groupBy("size", "part").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("size", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    number = F.row_number().over(Window.partitionBy("size", "part").orderBy("id")) - 1
+    ranked = (items.withColumn("number", number).join(before, ["size", "part"])
+              .select("id", "size", (F.col("number") + F.col("before")).alias("rank")))
+    runs = match_runs({r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}, capacity)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_of_size = np.searchsorted(runs[:, 0], np.arange(capacity + 2))
+        for batch in batches:
+            size, rank = (batch.column(c).to_numpy() for c in ("size", "rank"))
+            run = np.zeros(len(size), np.int64)
+            for s in np.unique(size):
+                own = slice(first_of_size[s], first_of_size[s + 1])
+                run[size == s] = own.start + np.searchsorted(runs[own, 1], rank[size == s], side="right") - 1
+            _, start, each, sequence, offset = runs[run].T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(sequence + (rank - start) // each), pa.array(offset + (rank - start) % each * size)],
+                ["id", "sequence_id", "offset"])
+
+    return ranked.mapInArrow(work, "id long, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_ID,
@@ -138,13 +156,9 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, end_id: int = END_
     """Every token piece of ``docs`` with its sequence and its place there.
 
     Sequences hold at most ``capacity`` tokens and have no gaps between their
-    pieces.  Full pieces are sequences of their own; the rest is packed by
-    ``best_fit``.  Rows that repeat are packed each time; a null doc_id stays.
+    pieces.  Rows that repeat are packed each time; a null doc_id stays.
     """
     pieces = cut(document_pieces(docs, capacity, end_id, tokenizer_dir, id_col, text_col)
                  .withColumn("id", F.monotonically_increasing_id()), "pieces")
-    full = F.col("length") == capacity
-    places = best_fit(pieces.where(~full).select("id", F.col("length").alias("size")), capacity)
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
-    return (pieces.where(full).withColumns({"sequence_id": F.col("id"), "offset": F.lit(0).cast("long")}).select(*names)
-            .unionByName(pieces.where(~full).join(places, "id").select(*names)))
+    places = best_fit(pieces.select("id", F.col("length").alias("size")), capacity)
+    return pieces.join(places, "id").select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -9,10 +9,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quizkit.llm import token_files
 from quizkit.llm.byte_bpe import decode_ids, encode_texts, merge, merge_long, round_trip_digests
-from quizkit.llm.packing import best_fit, pack_documents
+from quizkit.llm.packing import best_fit, match_runs, pack_documents
 from quizkit.llm.vocabulary import load_encoding, load_ranks, ranks_path
 
 # Made up for the test: contractions, runs of white space, several scripts, combining marks and long words.
@@ -111,7 +112,29 @@ def test_best_fit_is_close_to_the_sequential_one(spark, sizes):
     items = spark.createDataFrame(list(enumerate(sizes)), "id long, size int")
     rows = best_fit(items, 100).collect()
     assert sorted(r.id for r in rows) == list(range(len(sizes)))
-    assert len({r.sequence_id for r in rows}) <= best_fit_decreasing(sizes, 100) + 1
+    assert len({r.sequence_id for r in rows}) <= best_fit_decreasing(sizes, 100)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_runs_of_equal_items_fit_as_single_ones_do(seed):
+    rng = random.Random(seed)
+    counts = {rng.randrange(1, 101): rng.randrange(1, 60) for _ in range(30)}
+    room, packed = defaultdict(int), defaultdict(int)
+    rows = match_runs(counts, 100).tolist()
+    for (size, rank, each, sequence, offset), following in zip(rows, [*rows[1:], [0] * 5]):
+        n = (following[1] if following[0] == size else counts[size]) - rank
+        packed[size] += n
+        for i in range(n):
+            assert offset + (i % each + 1) * size <= 100
+            room[sequence + i // each] += size
+    assert packed == counts and max(room.values()) <= 100
+    assert len(room) == best_fit_decreasing([s for s, n in counts.items() for _ in range(n)], 100)
+
+
+def test_many_equal_items_take_no_more_steps(spark):
+    items = spark.range(100_000).select("id", F.lit(1).alias("size"))
+    rows = best_fit(items, 1024).agg(F.count("*"), F.count_distinct("sequence_id", "offset"), F.count_distinct("sequence_id")).first()
+    assert tuple(rows) == (100_000, 100_000, 98) and len(match_runs({1: 10 ** 12, 7: 10 ** 9}, 1024)) < 10
 
 
 def test_token_files_count_every_document(spark, make_docs, encoding, monkeypatch, tmp_path):
