@@ -19,12 +19,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LinearSVC,
                                        LinearSVCModel, LogisticRegression,
                                        LogisticRegressionModel)
 from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,21 +258,53 @@ def fit_stacking(train: DataFrame, c: float = 0.7, folds: int = 3, seed: int = 4
     return Stacking(logistic, svm, meta)
 
 
+@dataclass
+class BoostedTrees:
+    """Gradient-boosted trees over the features that tell the labels apart best."""
+
+    chosen: VectorSlicer
+    trees: GBTClassificationModel
+
+    def score(self, df: DataFrame, out: str = "probability") -> DataFrame:
+        return score_logistic(self.trees, self.chosen.transform(df), out).drop(self.chosen.getOutputCol())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.chosen.write().overwrite().save(f"{path}/chosen")
+        self.trees.write().overwrite().save(f"{path}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
+        return cls(VectorSlicer.load(f"{path}/chosen"), GBTClassificationModel.load(f"{path}/trees"))
+
+
+def strongest_features(rows: DataFrame, features: str, n: int) -> list[int]:
+    """Indices of the ``n`` features whose means differ most between the labels,
+    measured in standard errors.  Two vectors of sums per label reach the driver."""
+    stats = rows.groupBy("label").agg(Summarizer.metrics("mean", "variance", "count").summary(F.col(features)).alias("s")).select("s.*").collect()
+    if len(stats) < 2:
+        raise ValueError("boosted trees need rows of both labels")
+    means, variances = (np.array([r[c].toArray() for r in stats]) for c in ("mean", "variance"))
+    error = np.sqrt((variances / np.array([[r["count"]] for r in stats])).sum(0))
+    strength = np.abs(means[0] - means[1]) / np.maximum(error, 1e-12)
+    return sorted(np.argsort(-strength, kind="stable")[:n].tolist())
+
+
 def fit_boosted_trees(train: DataFrame, seed: int = 42, trees: int = 120, depth: int = 4,
                       rate: float = 0.08, row_share: float = 0.9, feature_share: float = 0.8,
                       positive_weight: float = 3.0, features: str = "features",
-                      max_rows: int = MAX_SLOW_ROWS) -> GBTClassificationModel:
-    """Gradient-boosted trees on at most ``max_rows`` rows, positive ones up-weighted."""
-    staged = spread(bounded_sample(train, max_rows, seed, features), "item_id")
-    staged = staged.withColumn(WEIGHT, F.when(F.col("label") == 1, F.lit(positive_weight))
-                              .otherwise(F.lit(1.0)))
-    gbt = GBTClassifier(featuresCol=features, labelCol="label", weightCol=WEIGHT,
+                      max_rows: int = MAX_SLOW_ROWS, max_features: int = 256) -> BoostedTrees:
+    """Gradient-boosted trees on at most ``max_rows`` rows, positive ones up-weighted.
+
+    Trees keep every row densely, so they get the ``max_features`` strongest features only."""
+    staged, mine = persisted(spread(bounded_sample(train, max_rows, seed, features), "item_id"))
+    chosen = VectorSlicer(inputCol=features, outputCol="_chosen", indices=strongest_features(staged, features, max_features))
+    weight = F.when(F.col("label") == 1, F.lit(positive_weight)).otherwise(F.lit(1.0))
+    gbt = GBTClassifier(featuresCol="_chosen", labelCol="label", weightCol=WEIGHT,
                         maxIter=trees, maxDepth=depth, stepSize=rate,
                         subsamplingRate=row_share, featureSubsetStrategy=str(feature_share),
                         seed=seed)
-    staged, mine = persisted(staged.select(features, "label", WEIGHT))
     try:
-        return gbt.fit(staged)
+        return BoostedTrees(chosen, gbt.fit(chosen.transform(staged).select("_chosen", "label", weight.alias(WEIGHT))))
     finally:
         if mine:
             staged.unpersist()
@@ -278,7 +312,7 @@ def fit_boosted_trees(train: DataFrame, seed: int = 42, trees: int = 120, depth:
 
 def score_model(model, df: DataFrame, out: str = "probability") -> DataFrame:
     """Positive probability of any fitted model here, as column ``out``."""
-    if isinstance(model, (CalibratedSVM, Stacking)):
+    if isinstance(model, (CalibratedSVM, Stacking, BoostedTrees)):
         return model.score(df, out)
     return score_logistic(model, df, out)
 

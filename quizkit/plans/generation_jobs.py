@@ -17,7 +17,7 @@ from quizkit.operators import sentences as SN
 from quizkit.operators.options import option_column
 from quizkit.plans.bank_jobs import bank, items
 from quizkit.session import run_folder
-from quizkit.sources.tables import FEED, read_table, read_word_lists
+from quizkit.sources.tables import FEED, read_table, read_word_lists, spread
 
 
 def items_with_answer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def hint_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Template questions of every sentence of every bank passage."""
     words = read_word_lists(spark, data_dir)
-    sents = SN.sentence_rows(bank(spark, data_dir).select("item_id", "article"))
+    sents = SN.sentence_rows(spread(bank(spark, data_dir).select("item_id", "article"), "item_id"))
     return G.question_candidates(sents, words)
 
 

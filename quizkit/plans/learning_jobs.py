@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quizkit.operators import learners as L
 from quizkit.operators import metrics as M
 from quizkit.operators import naive_bayes as NB
-from quizkit.operators.learners import CalibratedSVM, Stacking
+from quizkit.operators.learners import BoostedTrees, CalibratedSVM, Stacking
 from quizkit.operators.options import overlap_score as rule_scores
 from quizkit.plans.bank_jobs import items
 from quizkit.plans.feature_jobs import shared_features
@@ -81,8 +81,8 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or run_folder(spark, "train_boosted_trees")
     feats = _features(spark, data_dir, out)
     model = L.fit_boosted_trees(_split(feats, "train"), seed=seed)
-    model.write().overwrite().save(f"{out}/models/boosted_trees")
-    return _scored(L.predictions(L.score_logistic(model, _split(feats, "val"))))
+    model.save(spark, f"{out}/models/boosted_trees")
+    return _scored(L.predictions(model.score(_split(feats, "val"))))
 
 
 def _fit_models(spark: SparkSession, train: DataFrame, out: str, skip_slow: bool, seed: int) -> dict:
@@ -94,7 +94,7 @@ def _fit_models(spark: SparkSession, train: DataFrame, out: str, skip_slow: bool
     models = dict(zip(fits, L.together(list(fits.values()))))
     for name, model in models.items():
         path = f"{out}/models/{name}"
-        if isinstance(model, (CalibratedSVM, Stacking)):
+        if isinstance(model, (CalibratedSVM, Stacking, BoostedTrees)):
             model.save(spark, path)
         else:
             model.write().overwrite().save(path)
@@ -113,12 +113,12 @@ def saved_model_names(spark: SparkSession, model_dir: str) -> list[str]:
 
 
 def _load_models(spark: SparkSession, model_dir: str, names) -> dict:
-    from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+    from pyspark.ml.classification import LogisticRegressionModel
     loaders = {
         "logistic": lambda p: LogisticRegressionModel.load(p),
         "calibrated_svm": lambda p: CalibratedSVM.load(spark, p),
         "stacking": lambda p: Stacking.load(spark, p),
-        "boosted_trees": lambda p: GBTClassificationModel.load(p),
+        "boosted_trees": lambda p: BoostedTrees.load(spark, p),
     }
     models = {}
     for name in names:

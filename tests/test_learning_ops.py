@@ -59,6 +59,33 @@ def test_silhouette_matches_brute_force_with_odd_rows(spark):
         assert got["silhouette"] == pytest.approx(want, abs=1e-9)
 
 
+def test_sampled_silhouette_is_near_the_exact_one(spark):
+    rng = random.Random(1)
+    rows = spark.createDataFrame([(i, i % 2, [rng.gauss(3 * (i % 2), 1.0), rng.gauss(0, 1.0)]) for i in range(3000)],
+                                 "vec_id long, label long, v array<double>")
+    exact, sampled = (SI.silhouette(rows, max_scored=n).first() for n in (None, 1000))
+    assert tuple(exact)[:2] == tuple(sampled)[:2] == (3000, 2) and 0 < abs(exact.silhouette - sampled.silhouette) < 0.03
+
+
+def test_trees_and_stacking_learn_a_planted_signal_and_survive_saving(spark, tmp_path):
+    # Made up for the test: the label is 1 if exactly one of the words 3 and 7 occurs; the others are noise.
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        words = sorted(w for w in range(40) if rng.random() < (0.5 if w in (3, 7) else 0.1))
+        rows.append((i, "A", int(3 in words and 7 not in words), Vectors.sparse(41, [*words, 40], [1.0] * len(words) + [rng.random()])))
+    df = spark.createDataFrame(rows, ["item_id", "opt_label", "label", "features"]).cache()
+    train, val = df.where("item_id < 450"), df.where("item_id >= 450")
+    assert {3, 7} <= set(L.strongest_features(train, "features", 5))
+    for model in (L.fit_boosted_trees(train, trees=8, max_features=10), L.fit_stacking(train)):
+        scored = L.predictions(L.score_model(model, val))
+        auc = M.ranking_metrics(scored.withColumn("model", F.lit("m")), ["model"]).first()["roc_auc"]
+        assert auc > 0.95
+        model.save(spark, str(tmp_path / type(model).__name__))
+        again = L.predictions(type(model).load(spark, str(tmp_path / type(model).__name__)).score(val))
+        assert again.exceptAll(scored).isEmpty()
+
+
 def test_silhouette_single_cluster_is_zero(spark):
     df = spark.createDataFrame([(i, 1, [float(i), 0.0]) for i in range(5)],
                                "vec_id long, label int, embedding array<float>")
