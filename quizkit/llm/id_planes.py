@@ -187,4 +187,5 @@ def read_id_files(spark: SparkSession, path: str, id_type: str = "bigint") -> Da
     before = (files.mapInArrow(sizes, "task long, number long, n_ids long")
               .select("task", "number", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("before")))
     found = files.mapInArrow(documents, f"task long, number long, doc_id {id_type}, place long, n_tokens long, ids binary")
-    return found.join(before, ["task", "number"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
+    # One short row for each file, which holds FILE_IDS ids unless it is its task's last.
+    return found.join(F.broadcast(before), ["task", "number"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
