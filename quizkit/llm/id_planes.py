@@ -13,6 +13,7 @@ has, and the documents with their numbers of tokens.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -154,12 +155,15 @@ def write_id_files(docs: DataFrame, path: str, end_id: int = END_ID, bits: bool
      .write.option("maxRecordsPerFile", 1).text(path))
 
 
-def read_id_files(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
+def read_id_files(spark: SparkSession, path: str, id_type: str = "bigint", checksums: bool = False) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every document in the id files at ``path``.
 
     ``start`` counts the ids of all documents before, over all files in order.
-    ``ids`` holds the document's ids as little-endian 32-bit integers.
+    ``ids`` holds the document's ids as little-endian 32-bit integers.  With
+    ``checksums`` their unsigned CRC-32 comes instead, as ``ids_crc32``, and the
+    ids don't leave the tasks that unpack them.
     """
+    last, last_type = ("ids_crc32", pa.int64()) if checksums else ("ids", pa.binary())
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,16 +180,17 @@ def read_id_files(spark: SparkSession, path: str, id_type: str = "bigint") -> Da
                 for first in range(0, len(file.documents), step):
                     own = edges[first:first + step + 1]
                     n = len(own) - 1
+                    ids = (file.ids(a, b) for a, b in zip(own, own[1:]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([file.task] * n, pa.int64()), pa.array([file.number] * n, pa.int64()),
                          file.documents[first:first + n], pa.array(own[:-1], pa.int64()), file.tokens[first:first + n],
-                         pa.array([file.ids(a, b) for a, b in zip(own, own[1:])], pa.binary())],
-                        ["task", "number", "doc_id", "place", "n_tokens", "ids"])
+                         pa.array(map(zlib.crc32, ids) if checksums else ids, last_type)],
+                        ["task", "number", "doc_id", "place", "n_tokens", last])
 
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("content")
     order = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     before = (files.mapInArrow(sizes, "task long, number long, n_ids long")
               .select("task", "number", F.coalesce(F.sum("n_ids").over(order), F.lit(0)).alias("before")))
-    found = files.mapInArrow(documents, f"task long, number long, doc_id {id_type}, place long, n_tokens long, ids binary")
+    found = files.mapInArrow(documents, f"task long, number long, doc_id {id_type}, place long, n_tokens long, {last} {'long' if checksums else 'binary'}")
     # One short row for each file, which holds FILE_IDS ids unless it is its task's last.
-    return found.join(F.broadcast(before), ["task", "number"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(before), ["task", "number"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", last)

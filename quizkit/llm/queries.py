@@ -100,4 +100,4 @@ def documents_in_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as found in compressed id files made from the table."""
     path = run_folder(spark, "id_files")
     write_id_files(read(spark, data_dir, "documents"), path)
-    return read_id_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_id_files(spark, path, checksums=True)

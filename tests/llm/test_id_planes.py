@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pytest
 
@@ -24,6 +26,8 @@ def test_files_give_back_every_document(spark, make_docs, monkeypatch, tmp_path,
         ids = [*encoding.encode_ordinary(text or ""), 2]
         assert (r.start, r.n_tokens, np.frombuffer(r.ids, "<u4").tolist()) == (start, len(ids), ids)
         start += len(ids)
+    checked = {r.doc_id: r.ids_crc32 for r in read_id_files(spark, str(tmp_path / "ids"), checksums=True).collect()}
+    assert checked == {r.doc_id: zlib.crc32(r.ids) for r in found}
     assert len(list((tmp_path / "ids").glob("part-*"))) > 5
 
 
