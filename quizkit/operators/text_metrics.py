@@ -25,6 +25,8 @@ MAX_ORDER = 4
 ZERO_MATCH_NUMERATOR = 0.1
 # METEOR parameters: recall weight, fragmentation penalty weight and exponent.
 METEOR_ALPHA, METEOR_GAMMA, METEOR_BETA = 0.9, 0.5, 3.0
+# Alignments that METEOR keeps while it places the words.
+BEAM = 40
 
 
 def _ngrams(tokens: str, n: int):
@@ -97,39 +99,44 @@ def rouge_l(reference: str | None, hypothesis: str | None) -> float:
     return 2 * p * q / (p + q)
 
 
-def meteor(reference: str | None, hypothesis: str | None) -> float:
-    """METEOR with exact then stem matches, one-to-one, aligned left to right."""
+def word_matches(h: list[str], r: list[str], synonyms: dict[str, set[str]]) -> list[list[int]]:
+    """For each word of ``h`` the places in ``r`` of the same word, else of the same stem, else of a synonym."""
+    found = []
+    for w in h:
+        kinds = (lambda v: v == w, lambda v: stem(v) == stem(w), lambda v: v in synonyms.get(w, ()) or w in synonyms.get(v, ()))
+        found.append(next((at for at in ([j for j, v in enumerate(r) if same(v)] for same in kinds) if at), []))
+    return found
+
+
+def align(matches: list[list[int]]) -> tuple[int, int]:
+    """Matches and chunks of the one-to-one alignment with most matches, and among these fewest chunks.
+
+    Words are placed from left to right.  Of all alignments so far the BEAM best
+    are kept, which only matters if many words are repeated.
+    """
+    wanted = Counter(j for at in matches for j in at)
+    states = {(frozenset(), None): (0, 0)}  # places taken, place of the last word -> minus matches, chunks
+    for at in matches:
+        following: dict = {}
+        for (taken, last), (hits, chunks) in states.items():
+            free = [j for j in at if j not in taken]
+            moves = [((taken | {j}, j), (hits - 1, chunks + (last is None or j != last + 1))) for j in free]
+            if not free or len(free) > 1 or wanted[free[0]] > 1:
+                moves.append(((taken, None), (hits, chunks)))
+            for key, cost in moves:
+                following[key] = min(cost, following.get(key, cost))
+        states = dict(sorted(following.items(), key=lambda s: s[1])[:BEAM])
+    hits, chunks = min(states.values())
+    return -hits, chunks
+
+
+def meteor(reference: str | None, hypothesis: str | None, synonyms: dict[str, set[str]] | None = None) -> float:
+    """METEOR on lower-cased white-space tokens with exact, stem and synonym matches."""
     r = (reference or "").lower().split()
     h = (hypothesis or "").lower().split()
-    if not r or not h:
-        return 0.0
-    pairs: list[tuple[int, int]] = []
-    used_r: set[int] = set()
-    used_h: set[int] = set()
-    for key in (lambda w: w, stem):
-        index: dict[str, list[int]] = {}
-        for j, w in enumerate(r):
-            if j not in used_r:
-                index.setdefault(key(w), []).append(j)
-        for i, w in enumerate(h):
-            if i in used_h:
-                continue
-            cands = index.get(key(w))
-            while cands and cands[0] in used_r:
-                cands.pop(0)
-            if cands:
-                j = cands.pop(0)
-                used_r.add(j)
-                used_h.add(i)
-                pairs.append((i, j))
-    m = len(pairs)
+    m, chunks = align(word_matches(h, r, synonyms or {}))
     if m == 0:
         return 0.0
-    pairs.sort()
-    chunks = 1
-    for (i0, j0), (i1, j1) in zip(pairs, pairs[1:]):
-        if not (i1 == i0 + 1 and j1 == j0 + 1):
-            chunks += 1
     p, rec = m / len(h), m / len(r)
     fmean = p * rec / (METEOR_ALPHA * p + (1 - METEOR_ALPHA) * rec)
     penalty = METEOR_GAMMA * (chunks / m) ** METEOR_BETA
@@ -141,12 +148,6 @@ def rouge_l_udf(reference: pd.Series, hypothesis: pd.Series) -> pd.Series:
     return pd.Series([rouge_l(r, h) for r, h in zip(reference, hypothesis)], dtype="float64")
 
 
-@F.pandas_udf(TY.DoubleType())
-def meteor_udf(reference: pd.Series, hypothesis: pd.Series) -> pd.Series:
-    out = [meteor(r, h) for r, h in zip(reference, hypothesis)]
-    return pd.Series([0.0 if math.isnan(x) else x for x in out], dtype="float64")
-
-
 def multi_bleu(references: list[str], hypothesis: str) -> float:
     """Sentence BLEU-4 against several references, on white-space tokens with their case.
 
@@ -206,9 +207,14 @@ def rouge_l_scores(pairs: DataFrame) -> DataFrame:
                         .alias("rouge_l"))
 
 
-def meteor_scores(pairs: DataFrame) -> DataFrame:
-    return pairs.select("pair_id", meteor_udf(_none_if_null("reference"), _none_if_null("hypothesis"))
-                        .alias("meteor"))
+def meteor_scores(pairs: DataFrame, synonyms: dict[str, set[str]] | None = None) -> DataFrame:
+    """METEOR per ``pair_id``; ``synonyms`` maps a lower-case word to words that may stand for it."""
+
+    @F.pandas_udf(TY.DoubleType())
+    def score(reference: pd.Series, hypothesis: pd.Series) -> pd.Series:
+        return pd.Series([meteor(r, h, synonyms) for r, h in zip(reference, hypothesis)], dtype="float64")
+
+    return pairs.select("pair_id", score(_none_if_null("reference"), _none_if_null("hypothesis")).alias("meteor"))
 
 
 def generation_report(pairs: DataFrame) -> DataFrame:
