@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LinearSVC,
@@ -102,25 +103,34 @@ def fold_column(seed: int, folds: int, keys: tuple[str, ...] = KEYS) -> Column:
     return F.pmod(seeded_hash(seed, list(keys)), F.lit(folds)).cast("int")
 
 
-def fit_logistic(train: DataFrame, c: float = 1.0, balanced: bool = True,
-                 max_iter: int = 1000, tol: float = 1e-4,
-                 features: str = "features") -> LogisticRegressionModel:
-    """L2 logistic regression with the C convention, unscaled features."""
+def fit_logistics(train: DataFrame, values: Sequence[float], balanced: bool = True,
+                  max_iter: int = 1000, tol: float = 1e-4,
+                  features: str = "features") -> list[LogisticRegressionModel]:
+    """One L2 logistic regression for each C in ``values``, with the C
+    convention and unscaled features.  All are fitted at once on one cached input."""
     if balanced:
         staged, total = with_balanced_weights(train)
     else:
         staged, total = train.withColumn(WEIGHT, F.lit(1.0)), float(train.count())
-    lr = LogisticRegression(featuresCol=features, labelCol="label", weightCol=WEIGHT,
-                            regParam=1.0 / (c * total), elasticNetParam=0.0,
-                            standardization=False, maxIter=max_iter, tol=tol)
     staged, mine = persisted(staged.select(features, "label", WEIGHT), total if balanced else None)
+
+    def fit(c: float) -> LogisticRegressionModel:
+        return LogisticRegression(featuresCol=features, labelCol="label", weightCol=WEIGHT,
+                                  regParam=1.0 / (c * total), elasticNetParam=0.0,
+                                  standardization=False, maxIter=max_iter, tol=tol).fit(staged)
+
     try:
-        return lr.fit(staged)
+        return together([lambda c=c: fit(c) for c in values])
     finally:
         if mine:
             staged.unpersist()
 
 
+def fit_logistic(train: DataFrame, c: float = 1.0, **options) -> LogisticRegressionModel:
+    """A single model of ``fit_logistics``, which has the options."""
+    return fit_logistics(train, [c], **options)[0]
+
+
 def score_logistic(model: LogisticRegressionModel, df: DataFrame, out: str = "probability") -> DataFrame:
     """Add the positive-class probability as a double column ``out``."""
     m = model.copy()
@@ -129,6 +139,26 @@ def score_logistic(model: LogisticRegressionModel, df: DataFrame, out: str = "pr
             .drop("_lr_prob", "_lr_raw", "_lr_pred"))
 
 
+def cross_validated_scores(train: DataFrame, values: Sequence[float], folds: int = 3, seed: int = 42) -> DataFrame:
+    """(c, fold, item_id, opt_label, label, probability, prediction): every row
+    of ``train`` once for each C, scored by a logistic model of the other folds.
+
+    An item's option rows share a fold, since they share its passage, and all C
+    use the same folds.
+    """
+    staged = train.select(*KEYS, "label", "features").withColumn("fold", fold_column(seed, folds, ("item_id",)))
+    fitted = together([lambda k=k: fit_logistics(staged.where(F.col("fold") != k), values) for k in range(folds)])
+    scored = []
+    for k, models in enumerate(fitted):
+        held = staged.where(F.col("fold") == k)
+        for i, model in enumerate(models):
+            held = score_logistic(model, held, f"_p{i}")
+        each = F.array(*[F.struct(F.lit(float(c)).alias("c"), F.col(f"_p{i}").alias("probability"),
+                                  (F.col(f"_p{i}") >= 0.5).cast("int").alias("prediction")) for i, c in enumerate(values)])
+        scored.append(held.select("fold", *KEYS, "label", F.inline(each)))
+    return reduce(DataFrame.unionByName, scored)
+
+
 @dataclass
 class CalibratedSVM:
     """Linear SVMs fitted on k-1 folds, each with a sigmoid fitted on the

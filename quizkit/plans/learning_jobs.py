@@ -10,6 +10,8 @@ error, never a silent switch to another scorer.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,28 @@ def train_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _scored(L.predictions(L.score_logistic(model, _split(feats, "val"))))
 
 
+def tune_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  values: Sequence[float] = (0.1, 1.0, 10.0), folds: int = 3, seed: int = 42) -> DataFrame:
+    """The logistic model's C chosen by cross-validation on train items.
+
+    One row per C: ``rows``, ``macro_f1`` and ``roc_auc`` of all held-out scores
+    together, and ``is_best`` for the highest macro F1 (the smallest C of equal
+    ones).  Writes the held-out scores, and the model with the best C fitted on
+    all train rows.
+    """
+    out = out_dir or run_folder(spark, "tune_logistic")
+    train = _split(_features(spark, data_dir, out), "train")
+    L.cross_validated_scores(train, sorted(set(values)), folds, seed).write.mode("overwrite").parquet(f"{out}/held_out_scores")
+    scores = spark.read.parquet(f"{out}/held_out_scores")
+    found = (M.classification_metrics(scores, ["c"]).select("c", "rows", "macro_f1")
+             .join(M.ranking_metrics(scores, ["c"]).select("c", "roc_auc"), "c"))
+    found.write.mode("overwrite").parquet(f"{out}/tuning")
+    table = spark.read.parquet(f"{out}/tuning")
+    best = table.orderBy(F.desc("macro_f1"), "c").first()["c"]
+    L.fit_logistic(train, c=best).write().overwrite().save(f"{out}/models/logistic")
+    return table.select("c", "rows", "macro_f1", "roc_auc", (F.col("c") == best).alias("is_best"))
+
+
 def train_calibrated_svm(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          c: float = 1.0, seed: int = 42) -> DataFrame:
     """Balanced linear SVM with three-fold sigmoid calibration; val rows scored."""
