@@ -18,6 +18,8 @@ from quizkit.llm.topk import usable
 BUCKET_ROWS = 32
 # Rows of a bucket that are compared at once; larger buckets are compared in blocks.
 BLOCK_ROWS = 2048
+# Rows whose products with the rest of their bucket are held at once.
+SLICE_ROWS = 256
 SEED = 7
 
 
@@ -60,24 +62,29 @@ def compare(rows: pa.Table, cosine: float) -> pa.Table:
     marks = np.array(rows.column("buckets").to_pylist(), np.int64)
     table, side = rows.column("table")[0].as_py(), rows.column("block").to_numpy()
     bucket = marks[:, table]
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket, kind="stable").astype(np.int32)
+    own = rows.column("one_block").to_numpy(zero_copy_only=False)
+    links = np.zeros(len(ids))
     edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
     left, right = [], []
     for a, b in zip(edges, edges[1:]):
         part = order[a:b]
-        if len(part) > 1:
-            i, j = np.nonzero(np.triu(x[part] @ x[part].T >= cosine, 1))
-            left.append(part[i])
-            right.append(part[j])
-    i, j = (np.concatenate(s) if s else np.zeros(0, np.int64) for s in (left, right))
-    # Two different blocks of a bucket meet here only for the pairs between them.
-    own = rows.column("one_block").to_numpy(zero_copy_only=False)
-    keep = own[i] | (side[i] != side[j])
-    i, j = i[keep], j[keep]
-    roots = local_roots(len(ids), i, j)
-    first = ~(marks[i, :table] == marks[j, :table]).any(axis=1)
-    i, j = i[first], j[first]
-    links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+        for start in range(0, len(part) - 1, SLICE_ROWS):
+            i, j = np.nonzero(np.triu(x[part[start:start + SLICE_ROWS]] @ x[part[start:]].T >= cosine, 1))
+            i, j = part[start + i], part[start + j]
+            # Two different blocks of a bucket meet here only for the pairs between them.
+            keep = own[i] | (side[i] != side[j])
+            if not keep.any():
+                continue
+            i, j = i[keep], j[keep]
+            left.append(i)
+            right.append(j)
+            first = np.ones(len(i), bool)
+            for earlier in marks.T[:table]:
+                first &= earlier[i] != earlier[j]
+            i, j = i[first], j[first]
+            links += np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+    roots = local_roots(len(ids), *(np.concatenate(s) if s else np.zeros(0, np.int32) for s in (left, right)))
     some = np.flatnonzero((links > 0) | (roots != np.arange(len(ids))))
     return pa.table({"a": ids[some], "b": ids[roots[some]], "links": links[some].astype(np.int64)})
 

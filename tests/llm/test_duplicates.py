@@ -7,9 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
+from quizkit.llm import embedding_dedup
 from quizkit.llm.components import connected_components
 from quizkit.llm.embedding_dedup import near_duplicate_vectors
 from quizkit.llm.repeats import remove_repeats, repeated_extents
@@ -95,6 +97,25 @@ def test_vectors_equal_brute_force(spark):
         i: (n_links[i], c, i == c) for i, c in expected.items()}
 
 
+def test_one_dense_bucket_is_compared_in_slices(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=16) + rng.normal(scale=0.35, size=(300, 16))
+    marks = rng.integers(0, 3, (300, 4))
+    marks[:, 3] = 1
+    rows = pa.table({"id": np.arange(300), "v": x.tolist(), "n": rng.integers(1, 4, 300), "buckets": marks.tolist(),
+                     "table": [3] * 300, "block": np.arange(300) % 2, "one_block": [False] * 300})
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    near &= np.arange(300)[:, None] % 2 != np.arange(300) % 2  # the two blocks meet for the pairs between them
+    near &= (marks[:, None, :3] != marks[None, :, :3]).all(axis=2)  # others were counted in an earlier table
+    expected = near @ rows.column("n").to_numpy()
+    for size in (7, 256, 1000):
+        monkeypatch.setattr(embedding_dedup, "SLICE_ROWS", size)
+        found = embedding_dedup.compare(rows, 0.9).to_pydict()
+        links = dict(zip(found["a"], found["links"]))
+        assert [links.get(i, 0) for i in range(300)] == expected.tolist() and 0 < near.sum()
+
+
 def without_repeats(texts, length):
     """For each text: bytes that a string of ``length`` bytes found twice covers, dropped."""
     data = {i: (t or "").encode() for i, t in texts}
