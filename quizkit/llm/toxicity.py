@@ -25,6 +25,11 @@ FACTORS = 4
 # How surely a term must go with either label to enter the model, in standard
 # deviations of its count.
 MIN_EVIDENCE = 4.0
+# The same for the documents that hold two terms together.  It is higher, as there are far more pairs.
+MIN_PAIR_EVIDENCE = 7.0
+# The most frequent terms, whose pairs are examined, and documents counted at once.
+PAIRED_TERMS = 2048
+PAIR_BLOCK = 4096
 STEPS = 300
 # Words whose terms a task remembers before it starts anew.
 CACHED_WORDS = 400_000
@@ -76,14 +81,45 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
+def pair_evidence(doc: np.ndarray, term: np.ndarray, labels: np.ndarray, seen: np.ndarray,
+                  ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent terms, and how surely the best pair of each tells more than its two terms.
+
+    A pair tells more if the documents holding both have label 1 more often than
+    those of either term, or more rarely.  ``doc`` must ascend.
+    """
+    frequent = np.sort(np.argsort(-seen, kind="stable")[:min(PAIRED_TERMS, np.count_nonzero(seen))])
+    place = np.full(BUCKETS, -1, np.int32)
+    place[frequent] = np.arange(len(frequent))
+    both, toxic = (np.zeros((len(frequent),) * 2, np.float32) for _ in range(2))
+    for start in range(0, len(labels), PAIR_BLOCK):
+        a, b = np.searchsorted(doc, (start, start + PAIR_BLOCK))
+        at = place[term[a:b]]
+        present = np.zeros((min(PAIR_BLOCK, len(labels) - start), len(frequent)), np.float32)
+        present[doc[a:b][at >= 0] - start, at[at >= 0]] = 1
+        both += present.T @ present
+        present = present[labels[start:start + PAIR_BLOCK] == 1]
+        toxic += present.T @ present
+    share = (ones[frequent] / seen[frequent]).astype(np.float32)
+    best = np.zeros(len(frequent), np.float32)
+    for side, sign in ((np.maximum, 1), (np.minimum, -1)):
+        expected = side.outer(share, share)
+        surplus = sign * (toxic - both * expected) / np.sqrt(both * expected * (1 - expected) + 1)
+        best = np.maximum(best, surplus.max(axis=1, initial=0))
+    return frequent, best
+
+
 def pick_terms(doc: np.ndarray, term: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Buckets whose documents' labels differ most surely from the average."""
+    """Buckets whose documents' labels differ most surely from the average, and
+    those that say something about the label only beside another term."""
     seen = np.bincount(term, minlength=BUCKETS)
     ones = np.bincount(term[(labels == 1)[doc]], minlength=BUCKETS)
     share = labels.mean()
-    evidence = np.abs(ones - seen * share) / np.sqrt(seen * share * (1 - share) + 0.5)
+    evidence = np.abs(ones - seen * share) / np.sqrt(seen * share * (1 - share) + 0.5) / MIN_EVIDENCE
+    frequent, paired = pair_evidence(doc, term, labels, seen, ones)
+    evidence[frequent] = np.maximum(evidence[frequent], paired / MIN_PAIR_EVIDENCE)
     best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
-    return np.sort(best[evidence[best] >= MIN_EVIDENCE])
+    return np.sort(best[evidence[best] >= 1])
 
 
 def fit_machine(doc: np.ndarray, term: np.ndarray, labels: np.ndarray, seed: int = 3) -> FactorizationMachine:
@@ -124,16 +160,21 @@ def fit_machine(doc: np.ndarray, term: np.ndarray, labels: np.ndarray, seed: int
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_SAMPLE) -> FactorizationMachine:
-    """Fit on at most ``max_rows`` documents labelled in ``labels`` (doc_id, label)."""
+    """Fit on at most ``max_rows`` documents labelled in ``labels`` (doc_id, label).
+
+    Ids can be of any type that Arrow sorts.
+    """
+    sample = labelled_sample(docs, labels, max_rows)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted({t for w in words_of(text.as_py()) for t in word_terms(w)}) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column("doc_id").cast(pa.int64()),
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column("doc_id"),
                                               batch.column("label").cast(pa.int64())], ["terms", "doc_id", "label"])
 
-    rows = (labelled_sample(docs, labels, max_rows)
-            .mapInArrow(work, "terms array<int>, doc_id long, label long").toArrow().sort_by("doc_id"))
+    schema = T.StructType([T.StructField("terms", T.ArrayType(T.IntegerType())), sample.schema["doc_id"],
+                           T.StructField("label", T.LongType())])
+    rows = sample.mapInArrow(work, schema).toArrow().sort_by("doc_id")
     terms = rows.column("terms").combine_chunks()
     sizes = np.diff(terms.offsets.to_numpy()) if rows.num_rows else np.zeros(0, np.int64)
     return fit_machine(np.repeat(np.arange(rows.num_rows, dtype=np.int32), sizes), terms.flatten().to_numpy(),

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quizkit.llm import queries, stages
+from quizkit.llm.toxicity import fit_toxicity, score_toxicity
 from tests.conftest import data_root
 
 STAGES = [stages.keep_good_documents, stages.keep_one_of_each_group, stages.drop_repeated_passages, stages.mask_personal_data]
@@ -30,6 +32,23 @@ def test_held_out_documents_are_told_apart(spark, job, label):
     assert min(rates.values()) >= 0.85, rates
 
 
+@pytest.mark.parametrize("together", [lambda a, b: a == b, lambda a, b: a and b])
+def test_words_that_are_toxic_only_together_are_learnt(spark, together):
+    """Made up for the test: two harmless words, each of which alone says little or nothing about the label."""
+    rng = np.random.default_rng(1)
+    filler = [a + b for a in ("mor", "tel", "sun", "vik") for b in ("dal", "pen", "rust", "lo", "gar")]
+    rows = []
+    for i in range(1200):
+        a, b = (bool(x) for x in rng.integers(0, 2, 2))
+        words = [*rng.choice(filler, 6), *["amber"] * a, *["birch"] * b]
+        rows.append((f"text-{i}", " ".join(rng.permutation(words)), int(together(a, b))))
+    docs = spark.createDataFrame(rows, "doc_id string, text string, label int")
+    model = fit_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 'text-8'").select("doc_id", "label"))
+    scores = score_toxicity(docs, model).join(docs, "doc_id").where("doc_id >= 'text-8'")
+    right = scores.agg(F.avg(((F.col("score") >= 0.5) == (F.col("label") == 1)).cast("int"))).first()[0]
+    assert right >= 0.95
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     """Made up for the test: nulls, a repeated row, a repeated id and names that the stages use themselves."""
