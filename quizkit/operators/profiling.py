@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quizkit.functions import text as T
@@ -57,8 +57,9 @@ def length_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-def histogram(spark: SparkSession, values: DataFrame, field: str, bins: int) -> DataFrame:
-    """Equal-width histogram of column ``v`` over its observed [min, max].
+def histogram(spark: SparkSession, values: DataFrame, field: str, bins: int, rows: Column | int = 1) -> DataFrame:
+    """Equal-width histogram of column ``v`` over its observed [min, max], where
+    each row of ``values`` stands for ``rows`` rows.
 
     Bins are [lo, hi) except the last, which holds the maximum.  Only the two
     bounds are brought to the driver.
@@ -69,15 +70,16 @@ def histogram(spark: SparkSession, values: DataFrame, field: str, bins: int) ->
         return all_bins.select(F.lit(field).alias("field"), "bin", F.lit(None).cast("double").alias("lo"),
                                F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("n"))
     lo, hi = float(bounds["lo"]), float(bounds["hi"])
+    total = F.sum(F.lit(rows)).alias("n")
     if lo == hi:
-        counts = values.groupBy(F.lit(0).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+        counts = values.groupBy(F.lit(0).alias("bin")).agg(total)
         edges_lo = F.when(F.col("bin") == 0, F.lit(lo - 0.5)).otherwise(F.lit(lo + 0.5))
         edges_hi = F.lit(lo + 0.5)
     else:
         width = (hi - lo) / bins
         b = F.least(F.floor((F.col("v") - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)),
                     F.lit(bins - 1)).cast("int")
-        counts = values.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+        counts = values.groupBy(b.alias("bin")).agg(total)
         edges_lo = F.lit(lo) + F.col("bin") * F.lit(width)
         edges_hi = F.when(F.col("bin") == bins - 1, F.lit(hi)).otherwise(
             F.lit(lo) + (F.col("bin") + 1) * F.lit(width))
@@ -90,12 +92,16 @@ def histogram(spark: SparkSession, values: DataFrame, field: str, bins: int) ->
 def length_histogram(spark: SparkSession, rows: DataFrame, article_bins: int = 50,
                      article_clip: int = 1000, question_bins: int = 40,
                      question_clip: int = 100) -> DataFrame:
-    """Article and question word-count histograms over clipped values."""
-    words = rows.select(T.word_count("article").alias("aw"), T.word_count("question").alias("qw"))
-    art = histogram(spark, words.select(F.least("aw", F.lit(article_clip)).alias("v")),
-                    "article", article_bins)
-    que = histogram(spark, words.select(F.least("qw", F.lit(question_clip)).alias("v")),
-                    "question", question_bins)
+    """Article and question word-count histograms over clipped values.
+
+    The texts are read once.  What reaches the driver is one row for each
+    distinct clipped length, so the two clips bound it.
+    """
+    lengths = F.array(*[F.struct(F.lit(field).alias("field"), F.least(T.word_count(field), F.lit(clip)).cast("long").alias("v"))
+                        for field, clip in (("article", article_clip), ("question", question_clip))])
+    counts = rows.select(F.inline(lengths)).groupBy("field", "v").agg(F.count(F.lit(1)).alias("n")).collect()
+    art, que = (histogram(spark, spark.createDataFrame([r for r in counts if r.field == field], "field string, v long, n long"),
+                          field, bins, F.col("n")) for field, bins in (("article", article_bins), ("question", question_bins)))
     return art.unionByName(que)
 
 
