@@ -6,15 +6,19 @@ bounds (a histogram's min and max) and per-group counts reach the driver.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import chain
+from math import log, sqrt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quizkit.functions import text as T
 from quizkit.functions.arrays import explode_rows
 from quizkit.operators.options import explode_options
-from quizkit.sources.bank import ITEM_OPTION_COLUMNS
+from quizkit.sources.bank import ITEM_OPTION_COLUMNS, OPTION_LETTERS
 
 QUESTION_WORDS = ("what", "who", "where", "when", "why", "how")
 # Characters stripped from both ends of a word when counting top words.
@@ -176,32 +180,31 @@ def tfidf_top_terms(items: DataFrame, stop_words: Sequence[str], k: int = 20,
 
 def option_similarity(items: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Mean article-option tf-idf cosine of correct and wrong options, with
-    idf fitted on each item's five texts."""
-    docs = F.array(
-        F.struct(F.lit("article").alias("doc"), F.col("article").alias("text")),
-        *[F.struct(F.lit(letter).alias("doc"), F.col(c).alias("text"))
-          for letter, c in zip(("A", "B", "C", "D"), ITEM_OPTION_COLUMNS)])
-    per_doc = items.select("item_id", "answer", F.inline(docs))
-    toks = explode_rows(per_doc, T.drop_words(T.term_tokens("text"), stop_words), "term", ["item_id", "doc"])
-    tf = toks.groupBy("item_id", "doc", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df_t = F.count(F.lit(1)).over(Window.partitionBy("item_id", "term"))
-    w = tf.select("item_id", "doc", "term",
-                  (F.col("tf") * (F.log(F.lit(6.0) / (F.lit(1.0) + df_t)) + 1.0)).alias("w"))
-    norms = w.groupBy("item_id", "doc").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    art = w.where(F.col("doc") == "article").select("item_id", "term", F.col("w").alias("wa"))
-    dots = (w.where(F.col("doc") != "article").join(art, ["item_id", "term"])
-            .groupBy("item_id", "doc").agg(F.sum(F.col("w") * F.col("wa")).alias("dot")))
-    art_norm = norms.where(F.col("doc") == "article").select("item_id", F.col("norm").alias("an"))
-    opts = per_doc.where(F.col("doc") != "article").select("item_id", "answer", "doc")
-    joined = (opts.join(dots, ["item_id", "doc"], "left").join(norms, ["item_id", "doc"], "left")
-              .join(art_norm, "item_id", "left"))
-    cos = F.when((F.coalesce(F.col("norm"), F.lit(0.0)) == 0) | (F.coalesce(F.col("an"), F.lit(0.0)) == 0),
-                 F.lit(0.0)).otherwise(F.coalesce(F.col("dot"), F.lit(0.0)) / (F.col("norm") * F.col("an")))
-    kind = F.when(F.col("doc") == F.col("answer"), "correct").otherwise("wrong")
-    return (joined.select(kind.alias("kind"), cos.alias("cos")).groupBy("kind")
+    idf fitted on each item's five texts.
+
+    An item's terms are counted inside its row, so no term is shuffled.
+    """
+    @F.pandas_udf("array<double>")
+    def cosines(*texts: pd.Series) -> pd.Series:
+        return pd.Series([article_cosines(*item) for item in zip(*texts)], dtype=object)
+
+    scores = cosines(*[T.drop_words(T.term_tokens(c), stop_words) for c in ("article", *ITEM_OPTION_COLUMNS)])
+    rows = items.select("answer", F.posexplode(scores).alias("option", "cos"))
+    kind = F.when(F.get(F.array(*map(F.lit, OPTION_LETTERS)), "option") == F.col("answer"), "correct").otherwise("wrong")
+    return (rows.select(kind.alias("kind"), "cos").groupBy("kind")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("cos").alias("mean_cosine")))
 
 
+def article_cosines(*texts: Sequence[str]) -> list[float]:
+    """Tf-idf cosine of the first text's terms to those of each other text."""
+    counts = [Counter(t) for t in texts]
+    in_texts = Counter(chain.from_iterable(counts))
+    article, *options = [{t: n * (log((1 + len(texts)) / (1 + in_texts[t])) + 1) for t, n in c.items()} for c in counts]
+    norm = lambda v: sqrt(sum(w * w for w in v.values()))
+    length = norm(article)
+    return [sum(w * article.get(t, 0.0) for t, w in o.items()) / (norm(o) * length) if o and article else 0.0 for o in options]
+
+
 def eda_report(items: DataFrame) -> DataFrame:
     """Long-form profile of the item table: one (split, measure, value) row each."""
     aw = T.word_count("article")
