@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from quizkit.operators import features as FE
 from quizkit.operators import vocabulary as V
 
 ITEM = (1, "train", "The fox ran to the river.", "Where did the fox run?", "the river", "a barn", "the fox", "", "A")
@@ -17,6 +18,7 @@ def vocabulary(spark):
 
 JOBS = {
     "tfidf_vectors": lambda spark, items: V.tfidf_vectors(V.option_terms(items, ["the"]), vocabulary(spark)),
+    "assemble_features": lambda spark, items: FE.assemble(V.option_terms(items, ["the"], with_lexical=True), vocabulary(spark)),
 }
 
 
