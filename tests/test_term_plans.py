@@ -19,6 +19,7 @@ def vocabulary(spark):
 JOBS = {
     "tfidf_vectors": lambda spark, items: V.tfidf_vectors(V.option_terms(items, ["the"]), vocabulary(spark)),
     "assemble_features": lambda spark, items: FE.assemble(V.option_terms(items, ["the"], with_lexical=True), vocabulary(spark)),
+    "binary_vectors": lambda spark, items: V.binary_vectors(V.option_terms(items, ["the"]), vocabulary(spark)),
 }
 
 
