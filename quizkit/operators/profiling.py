@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quizkit.functions import text as T
 from quizkit.functions.arrays import explode_rows
 from quizkit.operators.options import explode_options
+from quizkit.operators.vocabulary import term_weights
 from quizkit.sources.bank import ITEM_OPTION_COLUMNS, OPTION_LETTERS
 
 QUESTION_WORDS = ("what", "who", "where", "when", "why", "how")
@@ -159,18 +160,17 @@ def tfidf_top_terms(items: DataFrame, stop_words: Sequence[str], k: int = 20,
     One document per item.  The per-letter mean divides by all the letter's
     items, including those whose article lacks the term.
     """
-    docs = explode_rows(items, T.terms("article", stop_words), "term", ["item_id", "answer"])
-    tf = docs.groupBy("item_id", "answer", "term").agg(F.count(F.lit(1)).alias("tf"))
-    n_docs = items.count()
-    stats = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    vocab = (stats.where(F.col("df") >= min_df).orderBy(F.desc("total"), "term").limit(max_features)
-             .select("term", (F.log(F.lit(1.0 + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf")))
-    w = tf.join(F.broadcast(vocab), "term").select("item_id", "answer", "term",
-                                                   (F.col("tf") * F.col("idf")).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("item_id")))
-    weights = w.select("answer", "term", (F.col("w") / norm).alias("w"))
+    docs = items.select("answer", T.terms("article", stop_words).alias("terms"))
     per_letter = items.groupBy("answer").agg(F.count(F.lit(1)).alias("items"))
-    scores = (weights.groupBy("answer", "term").agg(F.sum("w").alias("s"))
+    n_docs = sum(r["items"] for r in per_letter.collect())
+    counted = F.concat(F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(0).alias("docs"), F.lit(1).alias("n"))),
+                       F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("docs"), F.lit(0).alias("n"))))
+    stats = explode_rows(docs, counted, "t").groupBy("t.term").agg(F.sum("t.docs").alias("df"), F.sum("t.n").alias("total"))
+    vocab = (stats.where(F.col("df") >= min_df).orderBy(F.desc("total"), "term").limit(max_features)
+             .select("term", (F.log(F.lit(1.0 + n_docs) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"),
+                     (F.row_number().over(Window.orderBy("term")) - 1).alias("index")))
+    weights = term_weights(docs, vocab, ["answer"], sublinear=False)
+    scores = (weights.groupBy("answer", "term").agg(F.sum("weight").alias("s"))
               .join(F.broadcast(per_letter), "answer")
               .select("answer", "term", (F.col("s") / F.col("items")).alias("score")))
     ranked = scores.withColumn(

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from quizkit.operators import features as FE
+from quizkit.operators import profiling as P
 from quizkit.operators import vocabulary as V
 
 ITEM = (1, "train", "The fox ran to the river.", "Where did the fox run?", "the river", "a barn", "the fox", "", "A")
@@ -30,3 +31,10 @@ def test_terms_stay_in_their_row(spark, tmp_path, job):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(item_id" not in plan and plan.count("FileScan") == 1
     assert rows.count() > 0
+
+
+def test_top_terms_shuffle_no_items(spark, tmp_path):
+    spark.createDataFrame([ITEM, (2, *ITEM[1:])], SCHEMA).write.parquet(f"{tmp_path}/items")
+    top = P.tfidf_top_terms(spark.read.parquet(f"{tmp_path}/items"), ["the"])
+    assert "hashpartitioning(item_id" not in top._jdf.queryExecution().executedPlan().toString()
+    assert top.count() > 0
