@@ -1,14 +1,18 @@
-"""Complement naive Bayes over term-presence rows, as joins and aggregates.
+"""Complement naive Bayes over term-presence rows.
 
 For class c and term t, ``m(c,t) = α + (train rows outside c holding t)`` and
 ``w(c,t) = -ln(m(c,t) / Σ_t' m(c,t'))``; a row's class is the c with the
 largest sum of ``w(c,t)`` over its terms (ties to the alphabetically first
 class).  The weight table has (classes × vocabulary) rows, so it is bounded
-by the vocabulary cap and is broadcast when scoring.
+by the vocabulary cap; every task gets it whole and scores its rows where they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +35,11 @@ def fit(train: DataFrame, vocab: DataFrame, label: str, indices: str = "term_ind
     classes = class_names(train, label)
     terms = explode_rows(train.where(F.col(label).isNotNull()), indices, "term_index", [label])
     per_class = terms.groupBy(F.col(label).alias("cls"), "term_index").agg(F.count(F.lit(1)).alias("n_ct"))
-    overall = terms.groupBy("term_index").agg(F.count(F.lit(1)).alias("n_t"))
     grid = vocab.select(F.col("index").alias("term_index"),
                         F.explode(F.array(*[F.lit(c) for c in classes])).alias("cls"))
-    m = (grid.join(overall, "term_index", "left").join(per_class, ["cls", "term_index"], "left")
-         .select("cls", "term_index",
-                 (F.lit(alpha) + F.coalesce("n_t", F.lit(0)) - F.coalesce("n_ct", F.lit(0))).alias("m")))
+    own = F.coalesce("n_ct", F.lit(0))
+    m = (grid.join(per_class, ["cls", "term_index"], "left")
+         .select("cls", "term_index", (F.lit(alpha) + F.sum(own).over(Window.partitionBy("term_index")) - own).alias("m")))
     # One window partition per class over a vocabulary-sized table.
     total = F.sum("m").over(Window.partitionBy("cls"))
     return m.select("cls", "term_index", (-F.log(F.col("m") / total)).alias("weight")), classes
@@ -45,10 +48,15 @@ def fit(train: DataFrame, vocab: DataFrame, label: str, indices: str = "term_ind
 def predict(rows: DataFrame, weights: DataFrame, classes: list[str], keys: list[str],
             indices: str = "term_indices") -> DataFrame:
     """``keys`` plus ``predicted``: the highest-scoring class of each row."""
-    terms = explode_rows(rows, indices, "term_index", keys)
-    scored = (terms.join(F.broadcast(weights), "term_index")
-              .groupBy(*keys, "cls").agg(F.sum("weight").alias("score")))
-    best = scored.groupBy(*keys).agg(
-        F.min_by("cls", F.struct((-F.col("score")).alias("neg"), F.col("cls"))).alias("predicted"))
-    return (rows.select(*keys).join(best, keys, "left")
-            .select(*keys, F.coalesce("predicted", F.lit(classes[0])).alias("predicted")))
+    place = {c: i for i, c in enumerate(classes)}
+    found = weights.where(F.col("cls").isin(classes)).toPandas()
+    table = np.zeros((int(found["term_index"].max()) + 1 if len(found) else 1, len(classes)))
+    table[found["term_index"].to_numpy(int), found["cls"].map(place).to_numpy(int)] = found["weight"]
+    table_of = rows.sparkSession.sparkContext.broadcast(table)
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            scores = [table_of.value[at].sum(0).argmax() if at is not None and len(at) else 0 for at in batch[indices]]
+            yield batch[keys].assign(predicted=[classes[i] for i in scores])
+
+    return rows.select(*keys, indices).mapInPandas(work, rows.select(*keys).schema.add("predicted", "string"))
