@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quizkit.llm import queries, stages
+from quizkit.llm import quality, queries, stages
 from quizkit.llm.toxicity import fit_toxicity, score_toxicity
 from tests.conftest import data_root
 
@@ -32,6 +32,26 @@ def test_held_out_documents_are_told_apart(spark, job, label):
     assert min(rates.values()) >= 0.85, rates
 
 
+def test_quality_is_learnt_from_every_labelled_document(spark, monkeypatch):
+    """Made up for the test: texts of two kinds, compared in several blocks."""
+    rows = [(i, "Good clean words here." if i % 3 else "bad $$ ## || $$", int(i % 3 > 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    monkeypatch.setattr(quality, "BLOCK_DOCUMENTS", 50)
+    model = quality.fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "label"))
+    x = np.array([quality.text_features(text) for _, text, _ in rows])
+    assert np.allclose(model.centre, x.mean(0)) and np.allclose(model.scale, x.std(0) + 1e-3)
+    ranked = np.sort(model.preference(x))
+    assert model.threshold == pytest.approx(ranked[199:201].mean(), abs=1e-9)
+    assert ((model.score(x) >= 0.5) == [label == 1 for *_, label in rows]).all()
+
+
+def test_every_labelled_document_is_read(spark):
+    """Made up for the test: more labelled documents than one task or a fixed sample would hold."""
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("a b.").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("label"))
+    assert quality.labelled_features(docs, labels).count() == 25_000
+
+
 @pytest.mark.parametrize("together", [lambda a, b: a == b, lambda a, b: a and b])
 def test_words_that_are_toxic_only_together_are_learnt(spark, together):
     """Made up for the test: two harmless words, each of which alone says little or nothing about the label."""
