@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quizkit.functions import text as T
+from quizkit.operators.learners import without_summary
 
 HINT_FEATURES = ("q_overlap", "position", "length", "cosine")
 
@@ -111,7 +112,7 @@ def fit_hint_scorer(rows: DataFrame, use_has_answer: bool = False,
     n = staged.count()
     lr = LogisticRegression(featuresCol="x", labelCol="label", regParam=1.0 / (c * n),
                             elasticNetParam=0.0, standardization=False, maxIter=100)
-    return lr.fit(staged)
+    return without_summary(rows.sparkSession, lr.fit(staged))
 
 
 def score_hints(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import time
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from quizkit.operators import learners as L
 from quizkit.operators import projection as P
@@ -48,3 +50,13 @@ def test_starts_of_k_means_run_together(spark, monkeypatch, tmp_path):
     rows = spark.createDataFrame([(i, "A", 0, Vectors.dense(float(i % 2), float(i // 10))) for i in range(20)],
                                  ["item_id", "opt_label", "label", "x"])
     assert cluster_jobs.kmeans_clusters(spark, rows, str(tmp_path), k=2, starts=3).select("cluster").distinct().count() == 2
+
+
+def test_models_score_after_a_query_was_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    rows = spark.createDataFrame([(i, "A", i % 2, Vectors.dense(float(i % 2), float(i))) for i in range(40)],
+                                 ["item_id", "opt_label", "label", "features"])
+    for model in (L.fit_logistic(rows), L.fit_calibrated_svm(rows)):
+        assert L.score_model(model, rows).where("probability IS NOT NULL").count() == 40
